@@ -26,7 +26,8 @@ def jvm_double_text(x: Column) -> Column:
     """Text of a double in the JVM's form; pass a plain column reference."""
     thousandths = F.round(x * F.lit(1000.0))
     exact = (F.abs(thousandths) < F.lit(1e15)) & (thousandths / F.lit(1000.0) == x) & (x != 0.0)
-    digits = F.lpad(F.abs(thousandths).cast("bigint").cast("string"), 4, "0")
+    units = F.abs(thousandths).cast("bigint").cast("string")
+    digits = F.lpad(units, F.greatest(F.length(units), F.lit(4)), "0")
     n = F.length(digits)
     int_part = digits.substr(F.lit(1), n - 3)
     frac3 = digits.substr(n - 2, F.lit(3))
