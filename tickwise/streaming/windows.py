@@ -3,9 +3,14 @@
 The clock is a column of the records (the record's arrival time, or the
 tick's own timestamp); the watermark trails the greatest clock seen by the
 allowed lateness, and a window is emitted once, in append mode, when the
-watermark passes its end. Records already seen at the same (topic,
-partition, offset) count once: they are de-duplicated in state until the
-watermark passes them.
+watermark passes its end. A record arriving after its window closed is
+dropped, as Spark's window aggregation does.
+
+Two chained aggregations do the work. The first keeps one state row per
+record (topic, partition, offset) and window, so a record read again at an
+offset already seen counts once, and lateness is judged by the window's end
+rather than by the record's own time. The second sums the records of each
+closed window.
 
 A watermark only moves when rows arrive, so an idle topic would hold its last
 windows back. Heartbeat rows fix that: they carry only a clock value, join
@@ -67,14 +72,22 @@ def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length
                                   F.col("clock_ms").alias("offset"), F.lit(None).cast("string").alias("code"),
                                   F.lit(None).cast("double").alias("trade_price"), "clock_ms")
         data = data.unionByName(beats)
-    timed = (data.withColumn("t", F.timestamp_millis("clock_ms"))
-             .withWatermark("t", f"{lateness_ms} milliseconds")
-             .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-    sums = (timed.groupBy("code", F.window("t", f"{length_ms} milliseconds", f"{slide_ms} milliseconds"))
+    timed = data.withColumn("t", F.timestamp_millis("clock_ms")).withWatermark("t", f"{lateness_ms} milliseconds")
+    # Stage 1: one state row per record and window. A record seen again at the
+    # same offset lands on the same rows; a record is dropped only for windows
+    # that have already closed.
+    per_record = (timed.groupBy("topic", "partition", "offset", "code",
+                                F.window("t", f"{length_ms} milliseconds", f"{slide_ms} milliseconds"))
+                  .agg(F.first("trade_price").alias("trade_price")))
+    # Stage 2: records of a closed window, summed. window_time is the window's
+    # last instant; the slide-long bucket holding it identifies the window.
+    ends = F.window(F.window_time("window"), f"{slide_ms} milliseconds")
+    sums = (per_record.groupBy("code", ends.alias("bucket"))
             .agg(F.count("trade_price").alias("n"), F.sum("trade_price").alias("price_sum")))
+    end_ts = F.unix_millis("bucket.end")
     means = (sums.filter(F.col("n") > 0)
              .select("code", (F.col("price_sum") / F.col("n")).alias("_mean"),
-                     F.unix_millis("window.start").alias("start_ts"), F.unix_millis("window.end").alias("end_ts")))
+                     (end_ts - F.lit(length_ms)).alias("start_ts"), end_ts.alias("end_ts")))
     return means.select("code", round_price(F.col("_mean")).alias("avg_price"), "start_ts", "end_ts")
 
 
