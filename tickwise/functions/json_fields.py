@@ -95,6 +95,17 @@ def tick_values(parsed: Column) -> list[Column]:
     ]
 
 
+def read_once(text: Column, parsed: Column, extra: dict | None = None) -> Column:
+    """reason, the five coerced fields and any ``extra`` columns, as one generator.
+
+    ``inline`` over a one-element array evaluates the parse once per row, and
+    filters on its outputs cannot be pushed below it into the parse.
+    """
+    fields = [reject_reason(text, parsed).alias("reason"), *tick_values(parsed)]
+    fields += [c.alias(n) for n, c in (extra or {}).items()]
+    return F.inline(F.array(F.struct(*fields)))
+
+
 def tick_json(type_: Column, code: Column, timestamp: Column, price: Column, volume: Column,
               price_name: str = "trade_price") -> Column:
     """A tick as compact JSON with fields in the order type, code, timestamp, price, volume."""

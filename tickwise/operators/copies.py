@@ -18,7 +18,7 @@ def resent_frames(frames: DataFrame) -> DataFrame:
     per_seq = (frames.select("frame_seq", "received_at",
                              F.sha2(F.col("frame"), 256).alias("_digest"),
                              F.octet_length("frame").cast("bigint").alias("bytes"))
-               .dropDuplicates(["frame_seq"]))
+               .distinct())
     return (per_seq.groupBy("_digest", "bytes")
             .agg(F.min("frame_seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"),
                  F.min("received_at").alias("first_received_at"),
@@ -34,7 +34,7 @@ def repeated_records(records: DataFrame) -> DataFrame:
                                  F.sha2(F.col("key"), 256).alias("_kd"), F.octet_length("key").alias("_kl"),
                                  F.sha2(F.col("value"), 256).alias("_vd"), F.octet_length("value").alias("_vl"),
                                  "key")
-                  .dropDuplicates(["topic", "partition", "offset"]))
+                  .distinct())
     return (per_offset.groupBy("topic", "partition", "_kd", "_kl", "_vd", "_vl")
             .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"),
                  F.first("key").alias("_key"),

@@ -31,31 +31,37 @@ def parse_records(records: DataFrame) -> DataFrame:
     Output: topic, partition, offset, arrival_ms, value_text, reason,
     type, code, timestamp, trade_price, trade_volume. Copies at one offset are
     not removed here.
+
+    The JSON is parsed once per record: reason and fields are produced by one
+    generator, which also keeps later filters on ``reason`` from being pushed
+    down into (and repeating) the parse.
     """
     parsed = records.select(
         "topic", "partition", "offset",
         epoch_ms(F.col("timestamp")).alias("arrival_ms"),
         decode_utf8(F.col("value")).alias("value_text"),
     ).withColumn("_p", J.parse_fields(F.col("value_text")))
-    return parsed.select(
-        "topic", "partition", "offset", "arrival_ms", "value_text",
-        J.reject_reason(F.col("value_text"), F.col("_p")).alias("reason"),
-        *J.tick_values(F.col("_p")),
-    )
+    return parsed.select("topic", "partition", "offset", "arrival_ms", "value_text",
+                         J.read_once(F.col("value_text"), F.col("_p")))
 
 
 def accepted_ticks(parsed: DataFrame) -> DataFrame:
-    """Accepted records, one per offset: topic, partition, offset, arrival_ms and the five fields."""
+    """Accepted records, one per offset: topic, partition, offset, arrival_ms and the five fields.
+
+    Rows repeating an offset are copies, equal in every column, so a
+    ``distinct`` over the row removes them; it runs as a hash aggregate that
+    drops copies map-side.
+    """
     return (parsed.filter(F.col("reason").isNull())
             .select(*RECORD_KEY, "arrival_ms", "type", "code", "timestamp", "trade_price", "trade_volume")
-            .dropDuplicates(RECORD_KEY))
+            .distinct())
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """Quarantine rows: topic, partition, offset, reason, value_text; one per offset."""
     return (parsed.filter(F.col("reason").isNotNull())
             .select(*RECORD_KEY, "reason", "value_text")
-            .dropDuplicates(RECORD_KEY))
+            .distinct())
 
 
 def wire_ticks(records: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def merge_window_partials(partials: DataFrame) -> DataFrame:
     keys = ["code", "start_ts", "end_ts"]
     one_each = (partials.select("partial_id", *keys, "n", "price_sum")
                 .repartition(*keys)
-                .dropDuplicates(["partial_id", *keys]))
+                .distinct())
     totals = (one_each.groupBy(*keys)
               .agg(F.sum("n").alias("n"), F.sum("price_sum").alias("price_sum"))
               .filter(F.col("n") > 0))
