@@ -44,28 +44,30 @@ def _is_container(v: Column) -> Column:
 
 
 def as_text(v: Column) -> Column:
-    """A string as is, null as 'null', numbers and booleans as their text, containers as ''."""
-    s = F.try_variant_get(v, "$", "string")
-    return (F.when(F.is_variant_null(v), F.lit("null"))
+    """A string as is, null as 'null', numbers and booleans as their text, containers as ''.
+
+    The text is extracted once and tested first, so code generation shares it
+    between the branches.
+    """
+    s = v.try_cast("string")
+    return (F.when(s.isNull(), F.when(F.is_variant_null(v), F.lit("null")))
             .when((s.startswith("{") | s.startswith("[")) & _is_container(v), F.lit(""))
             .otherwise(s))
 
 
 def as_long(v: Column) -> Column:
     """Integers as is, fractions and numeric text cut toward zero, true 1, anything else 0."""
-    direct = F.try_variant_get(v, "$", "bigint")
-    via_double = F.try_variant_get(v, "$", "double").try_cast("bigint")
-    return F.coalesce(direct, via_double, F.lit(0).cast("bigint"))
+    return F.coalesce(v.try_cast("bigint"), v.try_cast("double").try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def as_double(v: Column) -> Column:
     """Numbers and numeric text as a double, true 1.0, anything else 0.0."""
-    return F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0))
+    return F.coalesce(v.try_cast("double"), F.lit(0.0))
 
 
 def json_string_or_null(v: Column) -> Column:
     """The text of a field only when it holds a JSON string."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(F.schema_of_variant(v) == "STRING", v.try_cast("string"))
 
 
 def reject_reason(text: Column, parsed: Column, fields=TICK_FIELDS) -> Column:
