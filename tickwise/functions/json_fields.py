@@ -86,26 +86,25 @@ def reject_reason(text: Column, parsed: Column, fields=TICK_FIELDS) -> Column:
             .when(missing, F.lit(MISSING_FIELD)))
 
 
-def tick_values(parsed: Column) -> list[Column]:
-    """The five coerced tick fields, named."""
-    return [
-        as_text(parsed.getField("type")).alias("type"),
-        as_text(parsed.getField("code")).alias("code"),
-        as_long(parsed.getField("timestamp")).alias("timestamp"),
-        as_double(parsed.getField("trade_price")).alias("trade_price"),
-        as_double(parsed.getField("trade_volume")).alias("trade_volume"),
-    ]
+COERCE = {"type": as_text, "code": as_text, "timestamp": as_long, "trade_price": as_double,
+          "trade_volume": as_double}
 
 
-def read_once(text: Column, parsed: Column, extra: dict | None = None) -> Column:
-    """reason, the five coerced fields and any ``extra`` columns, as one generator.
+def tick_values(parsed: Column, fields=TICK_FIELDS) -> list[Column]:
+    """The coerced tick fields, named; only ``fields`` are computed."""
+    return [COERCE[f](parsed.getField(f)).alias(f) for f in fields]
+
+
+def read_once(text: Column, parsed: Column, extra: dict | None = None, fields=TICK_FIELDS) -> Column:
+    """reason, the coerced ``fields`` and any ``extra`` columns, as one generator.
 
     ``inline`` over a one-element array evaluates the parse once per row, and
-    filters on its outputs cannot be pushed below it into the parse.
+    filters on its outputs cannot be pushed below it into the parse. All five
+    tick fields are checked for presence whichever of them are coerced.
     """
-    fields = [reject_reason(text, parsed).alias("reason"), *tick_values(parsed)]
-    fields += [c.alias(n) for n, c in (extra or {}).items()]
-    return F.inline(F.array(F.struct(*fields)))
+    cols = [reject_reason(text, parsed).alias("reason"), *tick_values(parsed, fields)]
+    cols += [c.alias(n) for n, c in (extra or {}).items()]
+    return F.inline(F.array(F.struct(*cols)))
 
 
 def tick_json(type_: Column, code: Column, timestamp: Column, price: Column, volume: Column,

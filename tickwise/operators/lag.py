@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.operators.frames import frame_ticks
 
 
 def ticker_lags(parsed_frames: DataFrame) -> DataFrame:
     """code, lag_ms for each accepted ticker frame (one per frame_seq)."""
-    return (frame_ticks(parsed_frames).filter(F.col("type") == "ticker")
-            .select("code", (F.col("received_ms") - F.col("timestamp")).alias("lag_ms")))
+    return (parsed_frames.filter(F.col("reason").isNull() & (F.col("type") == "ticker"))
+            .select("frame_seq", "code", (F.col("received_ms") - F.col("timestamp")).alias("lag_ms"))
+            .distinct().drop("frame_seq"))
 
 
 def lag_stats(lags: DataFrame, late_after_ms: int = 10_000) -> DataFrame:

@@ -25,12 +25,12 @@ def decode_utf8(b: Column) -> Column:
     return F.make_valid_utf8(b.cast("string"))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, fields=J.TICK_FIELDS) -> DataFrame:
     """Every record with its reject reason (null when accepted) and its five coerced fields.
 
     Output: topic, partition, offset, arrival_ms, value_text, reason,
-    type, code, timestamp, trade_price, trade_volume. Copies at one offset are
-    not removed here.
+    and the tick fields named in ``fields`` (all five by default). Copies at
+    one offset are not removed here.
 
     The JSON is parsed once per record: reason and fields are produced by one
     generator, which also keeps later filters on ``reason`` from being pushed
@@ -42,10 +42,10 @@ def parse_records(records: DataFrame) -> DataFrame:
         decode_utf8(F.col("value")).alias("value_text"),
     ).withColumn("_p", J.parse_fields(F.col("value_text")))
     return parsed.select("topic", "partition", "offset", "arrival_ms", "value_text",
-                         J.read_once(F.col("value_text"), F.col("_p")))
+                         J.read_once(F.col("value_text"), F.col("_p"), fields=fields))
 
 
-def accepted_ticks(parsed: DataFrame) -> DataFrame:
+def accepted_ticks(parsed: DataFrame, fields=J.TICK_FIELDS) -> DataFrame:
     """Accepted records, one per offset: topic, partition, offset, arrival_ms and the five fields.
 
     Rows repeating an offset are copies, equal in every column, so a
@@ -53,7 +53,7 @@ def accepted_ticks(parsed: DataFrame) -> DataFrame:
     drops copies map-side.
     """
     return (parsed.filter(F.col("reason").isNull())
-            .select(*RECORD_KEY, "arrival_ms", "type", "code", "timestamp", "trade_price", "trade_volume")
+            .select(*RECORD_KEY, "arrival_ms", *fields)
             .distinct())
 
 
@@ -64,9 +64,9 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
             .distinct())
 
 
-def wire_ticks(records: DataFrame) -> DataFrame:
-    """Typed ticks of the topic, coerced as the consumer reads them."""
-    return accepted_ticks(parse_records(records))
+def wire_ticks(records: DataFrame, fields=J.TICK_FIELDS) -> DataFrame:
+    """Typed ticks of the topic, coerced as the consumer reads them; only ``fields`` are kept."""
+    return accepted_ticks(parse_records(records, fields), fields)
 
 
 def fail_on_reject(parsed: DataFrame) -> DataFrame:

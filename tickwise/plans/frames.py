@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.json_fields import TICK_FIELDS
 from tickwise.operators import catalog, copies, frames, lag, sessions, windows
 from tickwise.sources.tables import read_table
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frames.parse_frames(read_table(spark, tables_dir, "ticker_frames"))
+def _parsed(spark: SparkSession, tables_dir: str, fields=TICK_FIELDS) -> DataFrame:
+    return frames.parse_frames(read_table(spark, tables_dir, "ticker_frames"), fields)
+
+
+LAG_FIELDS = ("type", "code", "timestamp")
+SUMMARY_FIELDS = ("type", "code")
 
 
 def _session_context(spark: SparkSession, tables_dir: str, prefix: str = catalog.DEFAULT_PREFIX):
@@ -37,17 +42,18 @@ def resent_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact arrival-lag statistics per market."""
-    return lag.lag_stats(lag.ticker_lags(_parsed(spark, tables_dir)))
+    return lag.lag_stats(lag.ticker_lags(_parsed(spark, tables_dir, LAG_FIELDS)))
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate arrival-lag percentiles per market."""
-    return lag.lag_quantiles(lag.ticker_lags(_parsed(spark, tables_dir)))
+    return lag.lag_quantiles(lag.ticker_lags(_parsed(spark, tables_dir, LAG_FIELDS)))
 
 
 def feed_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-session frame, reject and tick counts, codes requested and seen, and the gap before."""
-    return sessions.session_summary(read_table(spark, tables_dir, "feed_sessions"), _parsed(spark, tables_dir))
+    return sessions.session_summary(read_table(spark, tables_dir, "feed_sessions"),
+                                    _parsed(spark, tables_dir, SUMMARY_FIELDS))
 
 
 def ticker_ingest(spark: SparkSession, tables_dir: str, prefix: str = catalog.DEFAULT_PREFIX) -> DataFrame:
@@ -59,7 +65,7 @@ def ticker_ingest(spark: SparkSession, tables_dir: str, prefix: str = catalog.DE
 def unlisted_tick_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Real-time ticker frames per session and code that the session's catalog does not list."""
     _, snaps, markets = _session_context(spark, tables_dir)
-    return sessions.unlisted_codes(_parsed(spark, tables_dir), snaps, markets)
+    return sessions.unlisted_codes(_parsed(spark, tables_dir, SUMMARY_FIELDS), snaps, markets)
 
 
 def session_subscription_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

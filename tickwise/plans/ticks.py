@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.json_fields import TICK_FIELDS
 from tickwise.operators import copies, lateness, outputs, ticks, windows
 from tickwise.operators.alerts import price_move_alerts
 from tickwise.sources.tables import read_table
@@ -14,8 +15,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tick_records")
 
 
-def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ticks.wire_ticks(_records(spark, tables_dir))
+def _ticks(spark: SparkSession, tables_dir: str, fields=TICK_FIELDS) -> DataFrame:
+    return ticks.wire_ticks(_records(spark, tables_dir), fields)
+
+
+PRICED = ("code", "trade_price")
 
 
 def wire_tick_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def tick_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_round_half_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick price with its exact half-up rounding to three places."""
-    return ticks.with_rounded_price(_ticks(spark, tables_dir))
+    return ticks.with_rounded_price(_ticks(spark, tables_dir, ("trade_price",)))
 
 
 def tick_display_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,12 +44,12 @@ def tick_display_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each market's mean price over the whole topic."""
-    return windows.keyed_means(_ticks(spark, tables_dir))
+    return windows.keyed_means(_ticks(spark, tables_dir, PRICED))
 
 
 def window_average(spark: SparkSession, tables_dir: str, length_ms: int = windows.TEN_SECONDS) -> DataFrame:
     """Mean price per market and tumbling arrival window (10 s by default)."""
-    return windows.tumbling_means(_ticks(spark, tables_dir), "arrival_ms", length_ms)
+    return windows.tumbling_means(_ticks(spark, tables_dir, PRICED), "arrival_ms", length_ms)
 
 
 def hourly_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,12 +59,12 @@ def hourly_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per market over 30 s arrival windows starting every 10 s."""
-    return windows.sliding_means(_ticks(spark, tables_dir), "arrival_ms", 30_000, windows.TEN_SECONDS)
+    return windows.sliding_means(_ticks(spark, tables_dir, PRICED), "arrival_ms", 30_000, windows.TEN_SECONDS)
 
 
 def event_time_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per market over 10 s windows of the payload timestamp (replayable)."""
-    return windows.tumbling_means(_ticks(spark, tables_dir), "timestamp", windows.TEN_SECONDS)
+    return windows.tumbling_means(_ticks(spark, tables_dir, PRICED + ("timestamp",)), "timestamp", windows.TEN_SECONDS)
 
 
 def window_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +84,7 @@ def repeated_tick_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_late_ticks(spark: SparkSession, tables_dir: str, delay_ms: int = 0) -> DataFrame:
     """Ticks an event-time watermark with the given delay would drop as late."""
-    return lateness.late_ticks(_ticks(spark, tables_dir), delay_ms=delay_ms)
+    return lateness.late_ticks(_ticks(spark, tables_dir, ("code", "timestamp")), delay_ms=delay_ms)
 
 
 def window_price_alert(spark: SparkSession, tables_dir: str, threshold_pct: float = 1.0) -> DataFrame:
