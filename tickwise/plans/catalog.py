@@ -17,7 +17,7 @@ def catalog_markets(spark: SparkSession, tables_dir: str, prefix: str = catalog.
     return catalog.catalog_markets(_snapshots(spark, tables_dir), prefix).drop("fetched_at")
 
 
-def catalog_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_skipped_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots left out, with the reason (error status or a body that is not a JSON array)."""
     return catalog.skipped_snapshots(_snapshots(spark, tables_dir))
 
