@@ -72,7 +72,7 @@ def test_ingest_job_is_idempotent(spark, scratch_dir):
     J.ingest_batch(spark, half, snaps, sessions, scratch_dir, batch_id=1)
     assert _rows(J.read_ingest_records(spark, scratch_dir), ["frame_seq", "key", "value"]) == want
     subs = spark.read.parquet(f"{scratch_dir}/subscriptions").count()
-    assert subs == PF.catalog.good_snapshots(snaps).count()
+    assert subs == sessions.count()
 
 
 def test_landing_merges_and_continues(spark, scratch_dir):
@@ -94,3 +94,34 @@ def test_landing_merges_and_continues(spark, scratch_dir):
     assert check.count() == 0
     assert spark.read.parquet(quarantine).count() == PT.tick_record_rejects(spark, d).count()
     assert set(os.listdir(table)) >= {"arrival_date=2026-03-01", "arrival_date=2026-03-02"}
+
+
+def test_ingest_writes_each_sessions_subscription(spark, scratch_dir):
+    import json
+    from test_frames import session_markets
+    d = tables("odd")
+    J.run_ticker_ingest(spark, read_table(spark, d, "ticker_frames"), read_table(spark, d, "catalog_snapshots"),
+                        read_table(spark, d, "feed_sessions"), scratch_dir, ticket="t")
+    subs = {r.session_id: r for r in spark.read.parquet(f"{scratch_dir}/subscriptions").collect()}
+    want = session_markets("odd")
+    assert set(subs) == set(want)
+    for sid, codes in want.items():
+        assert subs[sid].codes == sorted(codes)
+        assert json.loads(subs[sid].request) == [{"ticket": "t"}, {"type": "ticker", "is_only_realtime": "true",
+                                                                   "codes": sorted(codes)}]
+
+
+def test_market_dimension_maintenance_is_incremental(spark, scratch_dir):
+    from tickwise.operators import catalog as C
+    d = tables("odd")
+    snaps = read_table(spark, d, "catalog_snapshots")
+    cut = sorted(r.fetched_at for r in C.good_snapshots(snaps).collect())[2]
+    table = f"{scratch_dir}/markets"
+    J.maintain_market_dimension(spark, snaps.filter(F.col("fetched_at") <= F.lit(cut)), table)
+    latest = J.maintain_market_dimension(spark, snaps, table)
+    again = J.maintain_market_dimension(spark, snaps, table)
+    assert again == latest
+    cols = ["market", "korean_name", "english_name", "first_listed_at", "last_listed_at", "is_listed"]
+    got = sorted(tuple(r) for r in spark.read.parquet(latest).select(*cols).collect())
+    want = sorted(tuple(r) for r in C.market_dimension(snaps, C.catalog_markets(snaps)).select(*cols).collect())
+    assert got == want

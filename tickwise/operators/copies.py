@@ -28,17 +28,18 @@ def resent_frames(frames: DataFrame) -> DataFrame:
 
 
 def repeated_records(records: DataFrame) -> DataFrame:
-    """Records with identical topic, partition, key and value at two or more offsets."""
-    per_offset = (records.select("topic", "partition", "offset",
+    """Records with identical topic, partition, key and value at two or more offsets.
+
+    Keys are short market codes and are grouped as they are; values are
+    grouped by digest and length.
+    """
+    per_offset = (records.select("topic", "partition", "offset", "key",
                                  epoch_ms(F.col("timestamp")).alias("arrival_ms"),
-                                 F.sha2(F.col("key"), 256).alias("_kd"), F.octet_length("key").alias("_kl"),
-                                 F.sha2(F.col("value"), 256).alias("_vd"), F.octet_length("value").alias("_vl"),
-                                 "key")
+                                 F.sha2(F.col("value"), 256).alias("_vd"), F.octet_length("value").alias("_vl"))
                   .distinct())
-    return (per_offset.groupBy("topic", "partition", "_kd", "_kl", "_vd", "_vl")
+    return (per_offset.groupBy("topic", "partition", "key", "_vd", "_vl")
             .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"),
-                 F.first("key").alias("_key"),
                  F.min("arrival_ms").alias("first_arrival_ms"), F.max("arrival_ms").alias("last_arrival_ms"))
             .filter(F.col("copies") >= 2)
-            .select("topic", "partition", "first_offset", "copies", decode_utf8(F.col("_key")).alias("code"),
+            .select("topic", "partition", "first_offset", "copies", decode_utf8(F.col("key")).alias("code"),
                     "first_arrival_ms", "last_arrival_ms"))

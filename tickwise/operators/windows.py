@@ -79,14 +79,14 @@ def merge_window_partials(partials: DataFrame) -> DataFrame:
     """Final window means from flushed partial accumulators.
 
     ``partials``: partial_id, code, start_ts, end_ts, n, price_sum. Rows with
-    the same partial_id are copies and count once. The copies of a partial
-    and every partial of a window share (code, start_ts, end_ts), so one
-    shuffle on those keys serves both the de-duplication and the merge.
+    the same partial_id are copies, equal in every column, and count once.
+    Copies are removed by a hash aggregate over the partial's columns
+    (spread by partial_id, combined map-side); the merge then adds counts
+    and sums with partial aggregation, so a window with very many partials
+    is reduced before it moves.
     """
     keys = ["code", "start_ts", "end_ts"]
-    one_each = (partials.select("partial_id", *keys, "n", "price_sum")
-                .repartition(*keys)
-                .distinct())
+    one_each = partials.select("partial_id", *keys, "n", "price_sum").distinct()
     totals = (one_each.groupBy(*keys)
               .agg(F.sum("n").alias("n"), F.sum("price_sum").alias("price_sum"))
               .filter(F.col("n") > 0))
