@@ -120,8 +120,9 @@ def test_ingest_stream_adds_each_frame_once(spark, scratch_dir):
     snaps, sessions = read_table(spark, d, "catalog_snapshots"), read_table(spark, d, "feed_sessions")
     for i, part in enumerate(halves):
         part.coalesce(1).write.mode("overwrite").parquet(f"{landing}/landing-{i:05d}")
-        q = SI.start_ingest_stream(stream_table(spark, f"{landing}/*", "ticker_frames", 1), snaps, sessions,
-                                   out, ck, trigger={"availableNow": True})
+        q = SI.start_ingest_stream(stream_table(spark, f"{landing}/*", "ticker_frames", 1), snaps,
+                                   lambda: read_table(spark, d, "feed_sessions"), out, ck,
+                                   trigger={"availableNow": True})
         q.awaitTermination()
     cols = ["frame_seq", "key", "value"]
     got = sorted(tuple(r) for r in J.read_ingest_records(spark, out).select(*cols).collect())
