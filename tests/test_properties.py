@@ -87,3 +87,23 @@ def test_repartitioning_changes_no_mean(spark, rows, parts):
     assert set(s) == set(slid)
     for k, prices in slid.items():
         assert brute.mean_matches(s[k], prices)
+
+
+ORDERED = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 50), st.integers(-10 ** 6, 10 ** 6)),
+                   min_size=1, max_size=300, unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(ORDERED, st.integers(1, 7), st.booleans())
+def test_max_before_matches_a_sequential_scan(spark, rows, parts, grouped):
+    from tickwise.operators.ordered import max_before
+    df = spark.createDataFrame(rows, "g int, o int, v bigint")
+    order_cols = ["o"] if grouped else ["o", "g"]
+    got = {(r.g, r.o): r.m for r in max_before(df, order_cols, "v", "m", ["g"] if grouped else None, parts).collect()}
+    want, running = {}, {}
+    order = sorted(rows, key=lambda r: (r[0], r[1]) if grouped else (r[1], r[0]))
+    for g, o, v in order:
+        key = g if grouped else None
+        want[(g, o)] = running.get(key)
+        running[key] = v if key not in running else max(running[key], v)
+    assert got == want

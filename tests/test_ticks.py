@@ -167,3 +167,20 @@ def test_price_alerts_follow_previous_window(spark):
                 want.add((b.code, b.start_ts))
     got = {(r.code, r.start_ts) for r in PT.window_price_alert(spark, tables("sf0.001")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf", SCALES)
+def test_topic_arrival_disorder(spark, sf):
+    accepted, _ = brute_ticks(sf)
+    per = defaultdict(list)
+    for (t, p, o), f in accepted.items():
+        per[(t, p)].append((o, f["arrival_ms"]))
+    want = {}
+    for k, items in per.items():
+        latest, behind = None, []
+        for _, a in sorted(items):
+            behind.append(max(0, latest - a) if latest is not None else 0)
+            latest = a if latest is None else max(latest, a)
+        want[k] = (len(items), sum(1 for b in behind if b > 0), max(behind))
+    got = {(r.topic, r.partition): r for r in PT.topic_arrival_disorder(spark, tables(sf)).collect()}
+    assert {k: (r.records, r.behind_records, r.max_behind_ms) for k, r in got.items()} == want

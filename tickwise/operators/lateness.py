@@ -5,78 +5,28 @@ topic). A tick's watermark is the greatest payload timestamp among the ticks
 strictly before it, minus the allowed delay; it is late when its event-time
 window ends at or before that watermark.
 
-The watermark is a running maximum over one global order. Rather than a
-window over a single partition, the ticks are range-partitioned by the order
-(balanced by sampling, whatever the distribution of times) and checkpointed
-so that both passes see the same partitions:
-
-1. one aggregate row per range partition: its greatest timestamp;
-2. the prefix maximum of those rows (one value per partition, a bounded
-   list) seeds a running maximum inside each partition, computed on Arrow
-   batches with NumPy in partition order.
+The watermark is a running maximum over one global order, computed by
+``tickwise.operators.ordered.max_before`` without moving all ticks into one
+task.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ORDER = ["arrival_ms", "partition", "offset", "topic"]
-OUT_SCHEMA = ("topic string, partition int, offset bigint, code string, timestamp bigint, "
-              "arrival_ms bigint, watermark_ms bigint")
-
+from tickwise.operators.ordered import max_before
 
-def _late_in_partition(before: dict, delay_ms: int, window_ms: int):
-    def run(batches):
-        running = None
-        part = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if part is None:
-                part = int(pdf["_part"].iloc[0])
-                running = before.get(part)
-            ts = pdf["timestamp"].to_numpy(dtype=np.int64)
-            cum = np.maximum.accumulate(ts)
-            prior = np.empty(len(ts), dtype=np.int64)
-            prior[1:] = cum[:-1]
-            has = np.ones(len(ts), dtype=bool)
-            if running is None:
-                prior[0] = 0
-                has[0] = False
-            else:
-                prior[0] = running
-                prior[1:] = np.maximum(prior[1:], running)
-            watermark = prior - delay_ms
-            end = ts - np.mod(ts, window_ms) + window_ms
-            late = has & (end <= watermark)
-            running = int(cum[-1]) if running is None else max(running, int(cum[-1]))
-            if late.any():
-                out = pdf.loc[late, ["topic", "partition", "offset", "code", "timestamp", "arrival_ms"]].copy()
-                out["watermark_ms"] = watermark[late]
-                yield out
-    return run
+ORDER = ["arrival_ms", "partition", "offset", "topic"]
 
 
 def late_ticks(ticks: DataFrame, delay_ms: int = 0, window_ms: int = 10_000,
                partitions: int | None = None) -> DataFrame:
-    """topic, partition, offset, code, timestamp, arrival_ms, watermark_ms of every late tick.
-
-    Exact ties of the payload timestamp are exact here: the running maximum
-    is kept in 64-bit integers.
-    """
-    spark = ticks.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (ticks.select("topic", "partition", "offset", "code", "timestamp", "arrival_ms")
-              .repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    maxima = sorted((r._part, r.m) for r in
-                    staged.groupBy("_part").agg(F.max("timestamp").alias("m")).collect())
-    before, running = {}, None
-    for part, m in maxima:
-        if running is not None:
-            before[part] = running
-        running = m if running is None else max(running, m)
-    return staged.mapInPandas(_late_in_partition(before, delay_ms, window_ms), OUT_SCHEMA)
+    """topic, partition, offset, code, timestamp, arrival_ms, watermark_ms of every late tick."""
+    seen = max_before(ticks.select("topic", "partition", "offset", "code", "timestamp", "arrival_ms"),
+                      ORDER, "timestamp", "_max_before", partitions=partitions)
+    watermark = F.col("_max_before") - F.lit(delay_ms)
+    window_end = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(window_ms)) + F.lit(window_ms)
+    return (seen.filter(F.col("_max_before").isNotNull() & (window_end <= watermark))
+            .select("topic", "partition", "offset", "code", "timestamp", "arrival_ms",
+                    watermark.alias("watermark_ms")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.json_fields import TICK_FIELDS
-from tickwise.operators import copies, lateness, outputs, ticks, windows
+from tickwise.operators import copies, disorder, lateness, outputs, ticks, windows
 from tickwise.operators.alerts import price_move_alerts
 from tickwise.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def event_time_late_ticks(spark: SparkSession, tables_dir: str, delay_ms: int =
 def window_price_alert(spark: SparkSession, tables_dir: str, threshold_pct: float = 1.0) -> DataFrame:
     """Markets whose 10 s mean price moved at least ``threshold_pct`` percent from their previous window."""
     return price_move_alerts(window_average(spark, tables_dir), threshold_pct)
+
+
+def topic_arrival_disorder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, how far records arrive behind earlier offsets (to size stream lateness)."""
+    return disorder.arrival_disorder(_ticks(spark, tables_dir, ()))
