@@ -20,6 +20,16 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def utc_date(ms: Column) -> Column:
+    """The UTC calendar date of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+
+
+def utc_hour(ms: Column) -> Column:
+    """The UTC hour (0 to 23) of epoch milliseconds, whatever the session time zone."""
+    return F.pmod(F.floor(ms / F.lit(3_600_000)), F.lit(24)).cast("int")
+
+
 def decode_utf8(b: Column) -> Column:
     """Bytes as UTF-8 text; each invalid byte sequence becomes U+FFFD."""
     return F.make_valid_utf8(b.cast("string"))
