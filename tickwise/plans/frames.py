@@ -11,7 +11,7 @@ from tickwise.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, tables_dir: str, fields=TICK_FIELDS) -> DataFrame:
-    return frames.parse_frames(read_table(spark, tables_dir, "ticker_frames"), fields)
+    return frames.parse_frames(read_table(spark, tables_dir, "ticker_frames", spread=True), fields)
 
 
 LAG_FIELDS = ("type", "code", "timestamp")

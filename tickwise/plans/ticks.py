@@ -12,7 +12,7 @@ from tickwise.sources.tables import read_table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tick_records")
+    return read_table(spark, tables_dir, "tick_records", spread=True)
 
 
 def _ticks(spark: SparkSession, tables_dir: str, fields=TICK_FIELDS) -> DataFrame:

@@ -11,9 +11,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One landed table, read with its declared schema (no inference)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One landed table, read with its declared schema (no inference).
+
+    ``spread``: a table whose scan yields fewer partitions than the cluster's
+    default parallelism (a small file has few row groups, and Parquet cannot
+    split below one) is dealt round-robin over that many partitions, so heavy
+    per-row work such as JSON parsing uses every core. Large tables already
+    scan as many partitions and are left as they are.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, path: str, name: str,
