@@ -25,3 +25,29 @@ def test_landed_topic_has_the_source_shape(spark):
     from tickwise.schemas import TICK_RECORDS
     landed = spark.read.parquet(f"{tables('sf0.001')}/tick_records.parquet")
     assert [f.name for f in landed.schema.fields] == [f.name for f in TICK_RECORDS.fields]
+
+
+def test_feed_files_read_as_frames_and_catalog(spark, scratch_dir):
+    import json
+    import os
+    from tickwise.operators import catalog as C
+    from tickwise.operators import frames as FR
+    from tickwise.sources.feed import read_catalog_responses, read_feed_lines
+    # Made-up feed lines and catalog body for the test.
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    msgs = ['{"type":"ticker","code":"KRW-A","timestamp":1,"trade_price":1.5,"trade_volume":1,"stream_type":"REALTIME"}',
+            '{"type":"ticker","code":"KRW-A","timesta', '{"type":"ticker","code":"KRW-B","timestamp":2,"trade_price":2,"trade_volume":1}']
+    with open(os.path.join(feed, "part-1.txt"), "w") as f:
+        f.write("\n".join(msgs) + "\n")
+    frames = read_feed_lines(spark, feed, session_id=7)
+    parsed = FR.parse_frames(frames)
+    assert sorted((r.code, r.stream_type) for r in FR.frame_ticks(parsed).collect()) == [("KRW-A", "REALTIME"), ("KRW-B", None)]
+    assert [r.reason for r in FR.frame_rejects(parsed).collect()] == ["not_json"]
+    assert frames.select("frame_seq").distinct().count() == 3
+    cat = os.path.join(scratch_dir, "catalog")
+    os.makedirs(cat)
+    with open(os.path.join(cat, "fetch-1.json"), "w") as f:
+        json.dump([{"market": "KRW-A", "korean_name": "a", "english_name": "A"}, {"market": "BTC-B"}], f, indent=2)
+    snaps = read_catalog_responses(spark, cat)
+    assert [r.market for r in C.catalog_markets(snaps).collect()] == ["KRW-A"]

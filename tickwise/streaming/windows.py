@@ -61,11 +61,14 @@ def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length
                         clock: str = "arrival") -> DataFrame:
     """Streaming code, avg_price, start_ts, end_ts from raw topic records.
 
-    ``clock`` is ``"arrival"`` (record time) or ``"event"`` (payload timestamp).
+    ``clock`` is ``"arrival"`` (record time), ``"event"`` (payload timestamp)
+    or ``"processing"`` (the micro-batch's own time, as a wall-clock window
+    would see it; windows are then only as fine as the trigger interval).
     """
     slide_ms = slide_ms or length_ms
     parsed = ticks.parse_records(records).filter(F.col("reason").isNull())
-    clock_col = F.col("arrival_ms") if clock == "arrival" else F.col("timestamp")
+    clock_col = {"arrival": F.col("arrival_ms"), "event": F.col("timestamp"),
+                 "processing": F.unix_millis(F.current_timestamp())}[clock]
     data = parsed.select("topic", "partition", "offset", "code", "trade_price", clock_col.alias("clock_ms"))
     if heartbeats is not None:
         beats = heartbeats.select(F.lit(HEARTBEAT_TOPIC).alias("topic"), F.lit(-1).alias("partition"),
@@ -91,13 +94,21 @@ def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length
     return means.select("code", round_price(F.col("_mean")).alias("avg_price"), "start_ts", "end_ts")
 
 
-def publish_batch(out_dir: str, ttl_seconds: int = outputs.DEFAULT_TTL_SECONDS, kv_client_factory=None):
-    """A ``foreachBatch`` function writing results, log lines and cache entries of one micro-batch."""
+def publish_batch(out_dir: str, ttl_seconds: int = outputs.DEFAULT_TTL_SECONDS, kv_client_factory=None,
+                  echo_lines: int = 0):
+    """A ``foreachBatch`` function writing results, log lines and cache entries of one micro-batch.
+
+    The complete log is the text folder; ``echo_lines`` also prints up to that
+    many of the batch's lines on the driver's console, untruncated.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         path = write_batch_table(batch, f"{out_dir}/results", batch_id)
         written = spark.read.parquet(path)
-        write_batch_text(outputs.log_lines(written), f"{out_dir}/log_lines", batch_id)
+        lines = outputs.log_lines(written)
+        write_batch_text(lines, f"{out_dir}/log_lines", batch_id)
+        if echo_lines:
+            lines.select("line").show(echo_lines, truncate=False)
         entries_path = write_batch_table(outputs.cache_entries(written, ttl_seconds), f"{out_dir}/cache_entries",
                                          batch_id)
         if kv_client_factory is not None:
@@ -108,12 +119,12 @@ def publish_batch(out_dir: str, ttl_seconds: int = outputs.DEFAULT_TTL_SECONDS,
 def start_window_stream(records: DataFrame, heartbeats: DataFrame | None, out_dir: str, checkpoint_dir: str,
                         length_ms: int = 10_000, slide_ms: int | None = None, lateness_ms: int = 60_000,
                         clock: str = "arrival", trigger: dict | None = None, ttl_seconds: int = 60,
-                        kv_client_factory=None):
+                        kv_client_factory=None, echo_lines: int = 0):
     """Start the stream; offsets and open-window state live in ``checkpoint_dir``."""
     means = stream_window_means(records, heartbeats, length_ms, slide_ms, lateness_ms, clock)
     writer = (means.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(publish_batch(out_dir, ttl_seconds, kv_client_factory)))
+              .foreachBatch(publish_batch(out_dir, ttl_seconds, kv_client_factory, echo_lines)))
     writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
     return writer.start()
 
