@@ -130,3 +130,20 @@ def test_ingest_stream_adds_each_frame_once(spark, scratch_dir):
     assert got == want
     rejects = spark.read.parquet(f"{out}/rejects").select("frame_seq").distinct().count()
     assert rejects == PF.frame_rejects(spark, d).count()
+
+
+def test_processing_clock_flushes_an_idle_window(spark, scratch_dir):
+    import time
+    landing, beats = f"{scratch_dir}/landing", f"{scratch_dir}/beats"
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    SW.write_heartbeat(spark, beats, 0, "beat-0")
+    rows = [dict(code="KRW-A", value=_tick("KRW-A", p), offset=i, arrival=T) for i, p in enumerate([1.0, 2.0])]
+    _land(spark, landing, 0, rows)
+    _run(spark, landing, beats, out, ck, clock="processing", lateness=0)
+    # Nothing else arrives; wall-clock heartbeats past the window close it.
+    later = int(time.time() * 1000) + 60_000
+    for name in ("beat-1", "beat-2"):
+        SW.write_heartbeat(spark, beats, later, name)
+        _run(spark, landing, beats, out, ck, clock="processing", lateness=0)
+    got = [(r.code, r.avg_price, r.end_ts - r.start_ts) for r in SW.read_stream_results(spark, out).collect()]
+    assert got == [("KRW-A", 1.5, 10_000)]
