@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.functions.json_fields import TICK_FIELDS
 from tickwise.operators import catalog, copies, frames, lag, sessions, windows
