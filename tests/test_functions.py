@@ -103,3 +103,11 @@ def test_invalid_utf8_becomes_replacement(spark):
     df = spark.createDataFrame([(raw,)], "b binary")
     text = df.select(TK.decode_utf8(F.col("b")).alias("t")).first().t
     assert text == raw.decode("utf-8", "replace")
+
+
+def test_non_finite_values_pass_through(spark):
+    values = [float("nan"), float("inf"), float("-inf")]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select(jvm_double_text(F.col("x")).alias("t"), round_price(F.col("x")).alias("r")).collect()
+    assert [r.t for r in rows] == ["NaN", "Infinity", "-Infinity"]
+    assert math.isnan(rows[0].r) and rows[1].r == float("inf") and rows[2].r == float("-inf")

@@ -1,9 +1,11 @@
--- Window means from flushed partials: add counts and sums, divide once, then round the
--- double's exact value half-up to three places (Dekker's exact product for the error of p).
+-- Window means from flushed partials: add counts and sums (sums exactly, as decimals of each
+-- double's shortest text), divide once, then round the double's exact value half-up to three
+-- places (Dekker's exact product for the error of p).
 WITH one_each AS (
   SELECT DISTINCT partial_id, code, start_ts, end_ts, n, price_sum FROM window_partials
 ), totals AS (
-  SELECT code, start_ts, end_ts, sum(n) AS n, sum(price_sum) / sum(n) AS x
+  SELECT code, start_ts, end_ts, sum(n) AS n,
+         CAST(sum(CAST(CAST(price_sum AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) / sum(n) AS x
   FROM one_each GROUP BY code, start_ts, end_ts HAVING sum(n) > 0
 ), parts AS (
   SELECT *, abs(x) AS a, a * 1000 AS p, a * 134217729 AS c, c - (c - a) AS hi,

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from tickwise.functions.rounding import round_price
 from tickwise.operators import outputs, ticks
+from tickwise.operators.windows import mean_price, price_state
 from tickwise.sinks.files import write_batch_table, write_batch_text
 from tickwise.sinks.kv import write_cache_entries
 
@@ -85,12 +86,12 @@ def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length
     # Stage 2: records of a closed window, summed. window_time is the window's
     # last instant; the slide-long bucket holding it identifies the window.
     ends = F.window(F.window_time("window"), f"{slide_ms} milliseconds")
-    sums = (per_record.groupBy("code", ends.alias("bucket"))
-            .agg(F.count("trade_price").alias("n"), F.sum("trade_price").alias("price_sum")))
+    sums = per_record.groupBy("code", ends.alias("bucket")).agg(*price_state(F.col("trade_price")))
     end_ts = F.unix_millis("bucket.end")
+    mean = mean_price(F.col("n"), F.col("exact_sum"), F.col("price_sum"), F.col("odd"), F.col("single"))
     means = (sums.filter(F.col("n") > 0)
-             .select("code", (F.col("price_sum") / F.col("n")).alias("_mean"),
-                     (end_ts - F.lit(length_ms)).alias("start_ts"), end_ts.alias("end_ts")))
+             .select("code", mean.alias("_mean"), (end_ts - F.lit(length_ms)).alias("start_ts"),
+                     end_ts.alias("end_ts")))
     return means.select("code", round_price(F.col("_mean")).alias("avg_price"), "start_ts", "end_ts")
 
 
