@@ -12,11 +12,10 @@ from tickwise.sources.tables import read_table
 def tick_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the whole topic into a fresh table under the shared folder and read it back.
 
-    The load is applied twice; the merge on (topic, partition, offset) makes
-    the second load add nothing.
+    ``land_ticks`` merges on (topic, partition, offset), so running it again,
+    or with an overlapping load, adds nothing.
     """
     folder = new_work_dir(spark, "tick-landing")
-    records = read_table(spark, tables_dir, "tick_records")
-    for _ in range(2):
-        land_ticks(spark, records, f"{folder}/ticks", f"{folder}/rejects")
+    land_ticks(spark, read_table(spark, tables_dir, "tick_records", spread=True),
+               f"{folder}/ticks", f"{folder}/rejects")
     return read_landed(spark, f"{folder}/ticks")
