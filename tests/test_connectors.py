@@ -1,6 +1,5 @@
 """Connector options and record shapes; live brokers are not exercised."""
 
-from pyspark.sql import functions as F
 
 from conftest import tables
 from tickwise.plans import frames as PF
