@@ -125,3 +125,15 @@ def test_market_dimension_maintenance_is_incremental(spark, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(latest).select(*cols).collect())
     want = sorted(tuple(r) for r in C.market_dimension(snaps, C.catalog_markets(snaps)).select(*cols).collect())
     assert got == want
+
+
+def test_window_job_takes_topic_length_and_lifetime(spark, scratch_dir):
+    records = read_table(spark, tables("sf0.001"), "tick_records")
+    J.run_window_average_job(spark, records, scratch_dir, topic="ticks", length_ms=3_600_000, ttl_seconds=300)
+    cols = ["code", "avg_price", "start_ts", "end_ts"]
+    assert _rows(J.read_results(spark, scratch_dir), cols) == _rows(PT.hourly_window_average(spark, tables("sf0.001")), cols)
+    assert {r.ttl_seconds for r in spark.read.parquet(f"{scratch_dir}/cache_entries").collect()} == {300}
+    other = f"{scratch_dir}/other"
+    J.run_window_average_job(spark, records, other, topic="no-such-topic")
+    assert J.read_results(spark, other).count() == 0
+    assert spark.read.text(f"{other}/log_lines").count() == 0
