@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from tickwise.functions.rounding import round_price
 from tickwise.operators import outputs, ticks
 from tickwise.operators.windows import mean_price, price_state
+from tickwise.schemas import WINDOW_RESULT
 from tickwise.sinks.files import write_batch_table, write_batch_text
 from tickwise.sinks.kv import write_cache_entries
 
@@ -131,4 +132,6 @@ def start_window_stream(records: DataFrame, heartbeats: DataFrame | None, out_di
 
 
 def read_stream_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/results").select("code", "avg_price", "start_ts", "end_ts")
+    """Every window the stream has emitted (all micro-batch folders)."""
+    return (spark.read.schema(WINDOW_RESULT).parquet(f"{out_dir}/results")
+            .select("code", "avg_price", "start_ts", "end_ts"))
