@@ -41,7 +41,7 @@ BEFORE_WORD = regex.compile(r" (?=\S)")
 LOOSE_SPACE = regex.compile(r" (?:\s|\Z)")
 CHUNK_CHARS = 1 << 16
 SHORT_BYTES = 96
-CACHE_ENTRIES = 1 << 18
+CACHE_ENTRIES = 1 << 19
 _NONE = 1 << 60
 
 
@@ -99,7 +99,7 @@ class Transducer:
         #: A token that is still to come starts at most this many bytes before the end of what was read.
         self.lookahead = max(map(len, self.ids))
         self.chunk_chars, self.short_bytes = chunk_chars, short_bytes
-        self.recent = _Recent(self._encode_piece, CACHE_ENTRIES)
+        self.recent = _Recent(self._encode_piece, CACHE_ENTRIES // 8)
         self.spaced = _Recent(self._encode_spaced, CACHE_ENTRIES)
         self.neighbours: dict[tuple[int, int], bool] = {}
 
@@ -146,7 +146,10 @@ class Transducer:
 
     def _encode_spaced(self, unit: str) -> bytes:
         """Ids of a space and what follows it up to the next one; a pre-token always starts at that space."""
-        return b"".join(map(self.recent.__getitem__, PRE_TOKEN.findall(" " + unit)))
+        first, *rest = PRE_TOKEN.findall(" " + unit)
+        if not rest:
+            return self._encode_piece(first)
+        return self.spaced[first[1:]] + b"".join(map(self.recent.__getitem__, rest))
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")

@@ -44,14 +44,19 @@ def _draw(key: Column, level: str, parent: Column, weights: list[list[float]]) -
     return F.get(firsts, parent) + F.array_min(F.array(*draws))["child"]
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def with_shard(df: DataFrame, tree: Tree, key: str = "doc_id", shard: str = "shard") -> DataFrame:
     """``df`` with the shard of each row. Rows without a key all go to one shard."""
     region_weights = [[sum(map(sum, region)) for region in tree]]
     rack_weights = [[sum(rack) for rack in region] for region in tree]
     racks = [rack for region in tree for rack in region]
-    return (df.withColumn("_region", _draw(F.col(key), "region", F.lit(0), region_weights))
-            .withColumn("_rack", _draw(F.col(key), "rack", F.col("_region"), rack_weights))
-            .withColumn(shard, _draw(F.col(key), "shard", F.col("_rack"), racks)).drop("_region", "_rack"))
+    child = lambda level, weights: lambda parent: _draw(F.col(key), level, parent, weights)
+    found = _once(child("region", region_weights)(F.lit(0)), lambda region: _once(child("rack", rack_weights)(region), child("shard", racks)))
+    return df.withColumn(shard, found)
 
 
 def with_slot(df: DataFrame, shard: str = "shard", key: str = "doc_id", slot: str = "slot", parts: int = NUMBERING_PARTS) -> DataFrame:
