@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import bpe, chat, decontaminate, pii, shards, urls
+from tickwise.llm import bpe, chat, decontaminate, pii, repeats, shards, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,6 +18,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document has already occurred earlier."""
+    return repeats.repeats_report(_table(spark, tables_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return shards.shard_plan(_table(spark, tables_dir, "documents"))
