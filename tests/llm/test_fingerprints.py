@@ -11,7 +11,7 @@ SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("tex
 
 def test_equal_samples_estimate_the_weighted_similarity(spark):
     pick = random.Random(1)
-    texts = [[pick.choice("abcdefghijkl") * pick.randint(1, 2) for _ in range(pick.randint(5, 80))] for _ in range(40)]
+    texts = [[f"w{min(pick.randint(0, 60), pick.randint(0, 400)) + i}" for _ in range(pick.randint(50, 300))] for i in range(40)]
     docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(texts)], SCHEMA)
     found = P.text_fingerprints(docs, ["doc_id"], samples=96)
     a, b = found.toDF("i", "x"), found.toDF("j", "y")

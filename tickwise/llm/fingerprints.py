@@ -10,8 +10,8 @@ The word with the smallest a wins, and the sample is that word with its t. Two
 texts agree in a sample with a probability of sum(min(w)) / sum(max(w)), their
 generalised Jaccard similarity, so the share of equal samples estimates it.
 
-Only built-in functions are used. The draws are compared as logarithms, and each
-sample is one integer: ln(a) in the upper bits, a hash of the winner below.
+Only built-in functions are used. Each sample is one integer, so that the smallest
+wins in a plain aggregate: a in the upper bits, a hash of the winner below.
 """
 
 from __future__ import annotations
@@ -21,19 +21,29 @@ from pyspark.sql import functions as F
 
 SAMPLES = 32
 WINNER_BITS = 24
+#: Samples that share r and b of a word. Each sample keeps its distribution; sharing saves most of the work.
+SHARED = 8
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
-def _sample(term: Column, log_weight: Column, number: int) -> Column:
-    first, second = F.xxhash64(term, F.lit(2 * number)), F.xxhash64(term, F.lit(2 * number + 1))
-    bits = lambda h, skip, n: F.shiftrightunsigned(F.shiftleft(h, skip), 64 - n).cast("double") + 0.5
-    r = -F.ln(bits(first, 0, 32) * bits(first, 32, 32) * F.lit(2.0**-64))
-    c = -F.ln(bits(second, 0, 24) * bits(second, 24, 24) * F.lit(2.0**-48))
-    b = bits(second, 48, 16) * F.lit(2.0**-16)
+def _bits(drawn: Column, skip: int, n: int) -> Column:
+    """n bits of a hash as a number from 0 to 2**n, never at either end."""
+    return F.shiftrightunsigned(F.shiftleft(drawn, skip), 64 - n) + F.lit(0.5)
+
+
+def _levels(term: Column, log_weight: Column, group: int) -> Column:
+    """What a word brings into a group of samples: the factor of its draws, and a hash of the word with its t."""
+    r = -F.ln(_bits(F.xxhash64(term, F.lit(-1 - group)), 0, 32) * _bits(F.xxhash64(term, F.lit(-1 - group)), 32, 32) * F.lit(2.0**-64))
+    b = _bits(F.xxhash64(F.lit(-1 - group), term), 0, 32) * F.lit(2.0**-32)
     t = F.floor(log_weight / r + b)
-    log_a = F.ln(c) - r * (t - b + 1.0)
     winner = F.xxhash64(term, t).bitwiseAND(F.lit((1 << WINNER_BITS) - 1))
-    return F.shiftleft((log_a * F.lit(2.0**32)).cast("long"), WINNER_BITS).bitwiseOR(winner)
+    return F.struct(F.exp(-r * (t - b + 1.0)).alias("factor"), winner.alias("winner"))
+
+
+def _sample(term: Column, factor: Column, winner: Column, number: int) -> Column:
+    drawn = F.xxhash64(term, F.lit(number))
+    a = -F.ln(_bits(drawn, 0, 32) * _bits(drawn, 32, 32) * F.lit(2.0**-64)) * factor
+    return F.shiftleft((a * F.lit(2.0**33)).cast("long"), WINNER_BITS).bitwiseOR(winner)
 
 
 def text_fingerprints(texts: DataFrame, key: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -45,7 +55,9 @@ def text_fingerprints(texts: DataFrame, key: list[str], text: str = "text", samp
     """
     words = texts.select(*key, F.explode(F.split(text, WORD_GAP)).alias("word")).filter("word != ''").select(*key, F.xxhash64("word").alias("term"))
     weighted = words.groupBy(*key, "term").agg(F.ln(F.count("*")).alias("log_weight"))
-    lowest = weighted.groupBy(*key).agg(*[F.min(_sample(F.col("term"), F.col("log_weight"), i)).alias(f"s{i}") for i in range(samples)])
+    levels = weighted.select(*key, "term", *[_levels(F.col("term"), F.col("log_weight"), g).alias(f"g{g}") for g in range(-(-samples // SHARED))])
+    draws = [_sample(F.col("term"), F.col(f"g{i // SHARED}.factor"), F.col(f"g{i // SHARED}.winner"), i) for i in range(samples)]
+    lowest = levels.groupBy(*key).agg(*[F.min(draw).alias(f"s{i}") for i, draw in enumerate(draws)])
     return lowest.select(*key, F.array(*[F.col(f"s{i}").bitwiseAND(F.lit((1 << WINNER_BITS) - 1)).cast("int") for i in range(samples)]).alias("samples"))
 
 
