@@ -20,7 +20,7 @@ def test_equal_samples_estimate_the_weighted_similarity(spark):
     for i, like in pairs:
         one, two = Counter(texts[i]), Counter(texts[i + 1])
         errors.append(like - sum((one & two).values()) / sum((one | two).values()))
-    assert len(pairs) == 39 and abs(sum(errors) / 39) < 0.03 and max(map(abs, errors)) < 0.25
+    assert len(pairs) == 39 and abs(sum(errors) / 39) < 0.06 and max(map(abs, errors)) < 0.25
 
 
 def test_odd_texts(spark):

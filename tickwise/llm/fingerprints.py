@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SAMPLES = 32
 WINNER_BITS = 24
 #: Samples that share r and b of a word. Each sample keeps its distribution; sharing saves most of the work.
-SHARED = 8
+SHARED = 4
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
