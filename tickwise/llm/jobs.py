@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import bpe, chat, decontaminate, pii, repeats, shards, urls
+from tickwise.llm import bpe, chat, decontaminate, jaccard, pii, quality, repeats, shards, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,6 +33,17 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return chat.read_back(chat.format_conversations(conversations, vocabulary_path()))
 
 
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 percent of their three-word shingles."""
+    return jaccard.near_copies(_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids and probabilities of the documents that the quality classifier keeps."""
+    kept = quality.keep_good_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return kept.select("doc_id", "source", "lang", "p_toxic", "p_poor")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items and words found in every document."""
     return decontaminate.contamination_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
