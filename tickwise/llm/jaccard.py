@@ -52,10 +52,15 @@ def set_node(shingles: np.ndarray) -> int:
         return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
 def leading(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Shingles of which two linked documents share one: rare ones first, then by hash."""
     share = -(-percent * len(shingles) // 100)
-    order = np.concatenate([shingles[~(late := np.isin(shingles, common))], shingles[late]])
+    order = np.concatenate([shingles[~(late := among(shingles, common))], shingles[late]])
     return order[:len(shingles) - share + 1]
 
 
@@ -146,9 +151,9 @@ def near_copies(documents: DataFrame, text: str = "text", key: str = "doc_id", w
         return _entries(table["_part"][0].as_py(), keys, count > 1, parts, keys)
 
     def describe(table: pa.Table, known: pa.Table) -> pa.Table:
-        keys, out = _numbers(known["keys"]), []
+        keys, out = np.sort(_numbers(known["keys"])), []
         for s in {s.tobytes(): s for s in sets(table) if len(s)}.values():
-            if len(own := (first := leading(s, percent, common))[np.isin(first, keys)]):
+            if len(own := (first := leading(s, percent, common))[among(first, keys)]):
                 counts = np.bincount((s % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS).astype(np.int32).tobytes()
                 node = set_node(s)
                 out += [(shingle, node, len(s), counts) for shingle in own.view(np.int64).tolist()]
