@@ -94,7 +94,8 @@ def as_double(v) -> float:
         return float(v)
     if isinstance(v, str):
         try:
-            return float(v.strip())
+            number = float(v.strip())
+            return number if math.isfinite(number) else 0.0
         except ValueError:
             return 0.0
     return 0.0

@@ -137,3 +137,29 @@ def test_window_job_takes_topic_length_and_lifetime(spark, scratch_dir):
     J.run_window_average_job(spark, records, other, topic="no-such-topic")
     assert J.read_results(spark, other).count() == 0
     assert spark.read.text(f"{other}/log_lines").count() == 0
+
+
+def test_a_failed_publication_is_sent_whole_by_the_next_try(spark, scratch_dir, monkeypatch):
+    d, sent = tables("sf0.001"), []
+    given = [read_table(spark, d, t) for t in ("ticker_frames", "catalog_snapshots", "feed_sessions")]
+
+    def publish(records, *_):
+        sent.append(records.count())
+        if len(sent) == 1:
+            raise ConnectionError("the broker is away")
+
+    monkeypatch.setattr("tickwise.sources.kafka.write_tick_topic", publish)
+    with pytest.raises(ConnectionError):
+        J.run_ticker_ingest(spark, *given, scratch_dir, kafka=("broker", "ticks"))
+    J.run_ticker_ingest(spark, *given, scratch_dir, kafka=("broker", "ticks"))
+    J.run_ticker_ingest(spark, *given, scratch_dir, kafka=("broker", "ticks"))
+    assert sent[0] == sent[1] == PF.ticker_ingest(spark, d).count() > 0 and sent[2] == 0
+
+
+def test_two_loads_keep_both_quarantines(spark, scratch_dir):
+    d = tables("sf0.001")
+    frames, snaps, sessions = (read_table(spark, d, t) for t in ("ticker_frames", "catalog_snapshots", "feed_sessions"))
+    middle = frames.approxQuantile("frame_seq", [0.5], 0)[0]
+    for part in ("frame_seq <= {}", "frame_seq > {}", "frame_seq > {}"):
+        J.run_ticker_ingest(spark, frames.filter(part.format(int(middle))), snaps, sessions, scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/rejects").count() == PF.frame_rejects(spark, d).count()

@@ -61,8 +61,9 @@ def as_long(v: Column) -> Column:
 
 
 def as_double(v: Column) -> Column:
-    """Numbers and numeric text as a double, true 1.0, anything else 0.0."""
-    return F.coalesce(v.try_cast("double"), F.lit(0.0))
+    """Finite numbers and their text as a double, true 1.0, anything else 0.0 (also the texts NaN and Infinity)."""
+    number = v.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number).otherwise(F.lit(0.0))
 
 
 def json_string_or_null(v: Column) -> Column:

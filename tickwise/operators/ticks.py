@@ -67,10 +67,10 @@ def accepted_ticks(parsed: DataFrame, fields=J.TICK_FIELDS) -> DataFrame:
             .distinct())
 
 
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows: topic, partition, offset, reason, value_text; one per offset."""
+def rejected_records(parsed: DataFrame, *more: str) -> DataFrame:
+    """Quarantine rows: topic, partition, offset, reason, value_text and any ``more`` columns; one per offset."""
     return (parsed.filter(F.col("reason").isNotNull())
-            .select(*RECORD_KEY, "reason", "value_text")
+            .select(*RECORD_KEY, "reason", "value_text", *more)
             .distinct())
 
 
@@ -98,8 +98,3 @@ def display_json(ticks: DataFrame) -> DataFrame:
     return ticks.select(*RECORD_KEY, J.tick_json(F.col("type"), F.col("code"), F.col("timestamp"),
                                                  F.col("trade_price"), F.col("trade_volume"),
                                                  price_name="tradePrice").alias("display"))
-
-
-def wire_json(ticks: DataFrame) -> Column:
-    return J.tick_json(F.col("type"), F.col("code"), F.col("timestamp"), F.col("trade_price"),
-                       F.col("trade_volume"))

@@ -16,6 +16,6 @@ def tick_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     or with an overlapping load, adds nothing.
     """
     folder = new_work_dir(spark, "tick-landing")
-    land_ticks(spark, read_table(spark, tables_dir, "tick_records", spread=True),
+    land_ticks(spark, read_table(spark, tables_dir, "tick_records"),
                f"{folder}/ticks", f"{folder}/rejects")
     return read_landed(spark, f"{folder}/ticks")
