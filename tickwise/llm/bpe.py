@@ -23,9 +23,10 @@ from __future__ import annotations
 import codecs
 import json
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,7 @@ BEFORE_WORD = regex.compile(r" (?=\S)")
 LOOSE_SPACE = regex.compile(r" (?:\s|\Z)")
 CHUNK_CHARS = 1 << 16
 SHORT_BYTES = 96
-CACHE_ENTRIES = 1 << 19
+CACHE_ENTRIES = 1 << 18
 _NONE = 1 << 60
 
 
@@ -68,7 +69,7 @@ class _Recent(dict):
         if ids is None:
             ids = self.encode(piece)
         if len(self) >= self.entries:
-            self.older = dict(self)
+            self.older = self.copy()
             self.clear()
         self[piece] = ids
         return ids
@@ -99,7 +100,7 @@ class Transducer:
         #: A token that is still to come starts at most this many bytes before the end of what was read.
         self.lookahead = max(map(len, self.ids))
         self.chunk_chars, self.short_bytes = chunk_chars, short_bytes
-        self.recent = _Recent(self._encode_piece, CACHE_ENTRIES // 8)
+        self.recent = _Recent(self._encode_piece, CACHE_ENTRIES // 4)
         self.spaced = _Recent(self._encode_spaced, CACHE_ENTRIES)
         self.neighbours: dict[tuple[int, int], bool] = {}
 
@@ -210,12 +211,16 @@ class Transducer:
                     last.pop(position, None)
                 settled = common
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """The text of some ids; ids outside the vocabulary stand for nothing."""
-        state, parts, ids = codecs.getincrementaldecoder("utf-8")("replace"), [], list(ids)
+        return "".join(self.characters(np.asarray(ids, np.int64)))
+
+    def characters(self, ids: np.ndarray) -> Iterator[str]:
+        """That text, chunk by chunk; a character is given out once its last byte is there."""
+        state = codecs.getincrementaldecoder("utf-8")("replace")
         for at in range(0, len(ids), CHUNK_CHARS):
-            parts.append(state.decode(b"".join([self.bytes.get(i, b"") for i in ids[at:at + CHUNK_CHARS]])))
-        return "".join(parts) + state.decode(b"", final=True)
+            yield state.decode(b"".join([self.bytes.get(i, b"") for i in ids[at:at + CHUNK_CHARS].tolist()]))
+        yield state.decode(b"", final=True)
 
 
 @lru_cache(maxsize=2)
@@ -234,7 +239,8 @@ def encode_column(text: Column, vocabulary: str) -> Column:
             for part in coder.stream(text.as_py() or ""):
                 ids.frombytes(part)
             ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(ids), pa.int32()))
+        values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
+        return pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()), values)
 
     return encode(text)
 
@@ -244,8 +250,12 @@ def decode_column(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode(rows: pa.Array) -> pa.Array:
-        coder = transducer(vocabulary)
-        return pa.array([coder.decode(row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else ()) for row in rows], pa.string())
+        coder, data, ends = transducer(vocabulary), bytearray(), array("i", [0])
+        for row in rows:
+            for part in coder.characters(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else ():
+                data += part.encode()
+            ends.append(len(data))
+        return pa.StringArray.from_buffers(len(rows), pa.py_buffer(ends), pa.py_buffer(data))
 
     return decode(ids)
 
