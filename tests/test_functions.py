@@ -1,4 +1,5 @@
 import math
+import random
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ import brute
 from tickwise.functions.jvm_text import jvm_double_text
 from tickwise.functions.rounding import round_price
 from tickwise.operators import ticks as TK
+from tickwise.operators import windows
 
 
 def _round_all(spark, values):
@@ -111,3 +113,17 @@ def test_non_finite_values_pass_through(spark):
     rows = df.select(jvm_double_text(F.col("x")).alias("t"), round_price(F.col("x")).alias("r")).collect()
     assert [r.t for r in rows] == ["NaN", "Infinity", "-Infinity"]
     assert math.isnan(rows[0].r) and rows[1].r == float("inf") and rows[2].r == float("-inf")
+
+
+def test_large_means_and_their_text(spark):
+    prices = [("a", 9e19), ("a", 9e19), ("b", 0.0014999999999999998), ("c", 1e300), ("c", 1e300), ("d", 1e10), ("d", 2.5)]
+    found = windows.keyed_means(spark.createDataFrame(prices, "code string, trade_price double"))
+    assert {r.code: r.avg_price for r in found.collect()} == {"a": 9e19, "b": 0.001, "c": 1e300, "d": 5000000001.25}
+    partials = spark.createDataFrame([(1, "b", 0, 10, 1.0, 0.0014999999999999998), (2, "b", 0, 10, 0.0, 0.0), (3, "a", 0, 10, 2.0, 1.8e20)],
+                                     "partial_id long, code string, start_ts long, end_ts long, n double, price_sum double")
+    assert {r.code: r.avg_price for r in windows.merge_window_partials(partials).collect()} == {"a": 9e19, "b": 0.001}
+    pick = random.Random(5)
+    values = [2.0 ** 60, 2e23, 1e15, 2.8287938480615901e17, *(pick.uniform(1, 10) * 10 ** pick.randint(13, 19) for _ in range(500))]
+    texts = spark.createDataFrame([(v,) for v in values], "x double").select("x", jvm_double_text(F.col("x")).alias("t")).collect()
+    digits = lambda text: text.lower().split("e")[0].replace(".", "").rstrip("0")
+    assert [r for r in texts if float(r.t) != r.x or len(digits(r.t)) != len(digits("%r" % r.x))] == []

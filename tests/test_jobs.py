@@ -54,6 +54,30 @@ def test_window_job_rerun_and_range_replace(spark, scratch_dir):
     assert _rows(J.read_results(spark, scratch_dir), cols) == first
 
 
+@pytest.mark.parametrize("length_ms", [10_000, 7_000_000])
+def test_range_rerun_leaves_every_output_as_it_was(spark, scratch_dir, length_ms):
+    records = read_table(spark, tables("sf0.001"), "tick_records")
+    read = lambda: [sorted(map(str, spark.read.format(kind).load(f"{scratch_dir}/{name}").collect())) for name, kind in
+                    (("results", "parquet"), ("rejects", "parquet"), ("cache_entries", "parquet"), ("log_lines", "text"))]
+    J.run_window_average_job(spark, records, scratch_dir, length_ms=length_ms)
+    before = read()
+    lo = dt.datetime(2026, 3, 1, 22, 10, tzinfo=dt.timezone.utc)
+    J.run_window_average_job(spark, records, scratch_dir, length_ms=length_ms, time_range=(lo, lo + dt.timedelta(minutes=5)))
+    assert all(before) and read() == before
+
+
+def test_market_table_applies_empty_and_late_snapshots(spark, scratch_dir):
+    at = lambda hour: dt.datetime(2026, 3, 1, hour, tzinfo=dt.timezone.utc)
+    body = lambda *codes: "[" + ",".join('{"market":"%s","korean_name":"k","english_name":"e"}' % c for c in codes) + "]"
+    rows = [(1, at(1), 200, body("KRW-A", "KRW-B")), (3, at(3), 200, body("KRW-A")), (2, at(2), 200, body("KRW-C")), (4, at(4), 200, "[]")]
+    listed = []
+    for n in range(1, 5):
+        snaps = spark.createDataFrame(rows[:n], "snapshot_id long, fetched_at timestamp, status int, body string")
+        found = spark.read.parquet(J.maintain_market_dimension(spark, snaps, f"{scratch_dir}/markets")).collect()
+        listed.append(("".join(sorted(r.market[-1] for r in found)), "".join(sorted(r.market[-1] for r in found if r.is_listed))))
+    assert listed == [("AB", "AB"), ("AB", "A"), ("ABC", "A"), ("ABC", "")]
+
+
 def test_window_job_strict_mode_fails_on_reject(spark, scratch_dir):
     records = read_table(spark, tables("sf0.001"), "tick_records")
     with pytest.raises(Exception, match="rejected tick record"):

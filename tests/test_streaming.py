@@ -130,6 +130,41 @@ def test_ingest_stream_adds_each_frame_once(spark, scratch_dir):
     assert rejects == PF.frame_rejects(spark, d).count()
 
 
+def test_backlog_of_a_stop_is_read_before_the_wall_clock_closes_windows(spark, scratch_dir):
+    import time
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    start = (int(time.time()) - 600) // 10 * 10_000
+    run = lambda: SW.start_window_stream(stream_table(spark, f"{landing}/*", "tick_records", 1), SW.rate_heartbeats(spark),
+                                         out, f"{scratch_dir}/ck")
+    _land(spark, landing, 0, [dict(code="KRW-A", value=_tick("KRW-A", 1.0), offset=0, arrival=start)])
+    first = run()
+    first.stop()
+    for i in range(1, 5):  # landed while the stream is stopped, read one file per batch
+        _land(spark, landing, i, [dict(code="KRW-A", value=_tick("KRW-A", 1.0 + i), offset=i, arrival=start + 100_000 * i)])
+    query = run()
+    until = time.time() + 60
+    try:
+        while time.time() < until and SW.read_stream_results(spark, out).count() < 5:
+            time.sleep(1)
+    finally:
+        query.stop()
+    got = sorted((r.start_ts - start, r.avg_price) for r in SW.read_stream_results(spark, out).collect())
+    assert got == [(100_000 * i, 1.0 + i) for i in range(5)]
+
+
+def test_impossible_event_time_is_reported_and_does_not_stop_the_stream(spark, scratch_dir):
+    landing, beats, out, ck = (f"{scratch_dir}/{n}" for n in ("landing", "beats", "out", "ck"))
+    SW.write_heartbeat(spark, beats, 0, "beat-0")
+    _land(spark, landing, 0, [dict(code="KRW-A", value=_tick("KRW-A", 1.0, ts), offset=i, arrival=T) for i, ts in enumerate([10 ** 16, 5000])])
+    _run(spark, landing, beats, out, ck, clock="event")
+    for name in ("beat-1", "beat-2"):
+        SW.write_heartbeat(spark, beats, 100_000, name)
+        _run(spark, landing, beats, out, ck, clock="event")
+    assert [(r.start_ts, r.avg_price) for r in SW.read_stream_results(spark, out).collect()] == [(0, 1.0)]
+    rejects = SW.stream_rejects(spark.read.schema(TICK_RECORDS).parquet(f"{landing}/*"), "event").collect()
+    assert [(r.offset, r.reason) for r in rejects] == [(0, "timestamp_out_of_range")]
+
+
 def test_processing_clock_flushes_an_idle_window(spark, scratch_dir):
     import time
     landing, beats = f"{scratch_dir}/landing", f"{scratch_dir}/beats"

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 TICK_FIELDS = ("type", "code", "timestamp", "trade_price", "trade_volume")
 CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false",
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false",
                 "columnNameOfCorruptRecord": CORRUPT}
 
 # Reasons a text is not a tick.

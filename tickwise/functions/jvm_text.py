@@ -5,8 +5,9 @@ The published mean is followed by its text in log lines and cache values:
 The text must be the shortest digits that read back to the same double.
 
 A value that is an exact multiple of 0.001 (every rounded mean) is written
-from its integer count of thousandths, which is exact on every JVM. Other
-values fall back to Spark's cast, the JVM's own formatting.
+from its integer count of thousandths, which is exact on every JVM. Above that
+count's range the text with the fewest digits that reads back is chosen. Other
+values use Spark's cast, the JVM's own formatting.
 """
 
 from __future__ import annotations
@@ -22,6 +23,17 @@ def _strip_zeros(s: Column) -> Column:
     return F.regexp_replace(s, "0+$", "")
 
 
+def _shortest_scientific(x: Column) -> Column:
+    """The scientific form with the fewest of 15, 16 or 17 digits that reads back to ``x``; trailing zeros go."""
+    fifteen, sixteen, seventeen = (F.format_string(f"%.{places}e", x) for places in (14, 15, 16))
+    # the JVM rounds its own 17 digits to 16, so a last 5 may go up wrongly; cut off, it is right
+    forms = [fifteen, sixteen, F.regexp_replace(seventeen, "[0-9]e", "e"), seventeen]
+    text = F.coalesce(*[F.when(f.cast("double") == x, f) for f in forms], forms[-1])
+    digits = _strip_zeros(F.substring_index(text, "e", 1))
+    exponent = F.substring_index(text, "e", -1).cast("int").cast("string")
+    return F.concat(digits, F.when(digits.endswith("."), F.lit("0")).otherwise(F.lit("")), F.lit("E"), exponent)
+
+
 def jvm_double_text(x: Column) -> Column:
     """Text of a double in the JVM's form; pass a plain column reference."""
     thousandths = F.round(x * F.lit(1000.0))
@@ -41,4 +53,5 @@ def jvm_double_text(x: Column) -> Column:
     a = F.abs(x)
     return (F.when(exact & (a >= _PLAIN_LOW) & (a < _PLAIN_HIGH), plain)
             .when(exact & (a >= _PLAIN_HIGH), scientific)
+            .when((a >= _PLAIN_HIGH) & (a < float("inf")), _shortest_scientific(x))
             .otherwise(x.cast("string")))

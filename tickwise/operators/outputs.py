@@ -22,8 +22,8 @@ def log_lines(results: DataFrame) -> DataFrame:
         jvm_double_text(F.col("avg_price"))).alias("line"))
 
 
-def cache_entries(results: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
-    """key, value, ttl_seconds: one set-with-expiry per window result."""
+def cache_entries(results: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS, *more: str) -> DataFrame:
+    """key, value, ttl_seconds and any ``more`` columns: one set-with-expiry per window result."""
     return results.select(window_key(F.col("code"), F.col("start_ts"), F.col("end_ts")).alias("key"),
                           jvm_double_text(F.col("avg_price")).alias("value"),
-                          F.lit(ttl_seconds).cast("bigint").alias("ttl_seconds"))
+                          F.lit(ttl_seconds).cast("bigint").alias("ttl_seconds"), *more)

@@ -26,42 +26,52 @@ def window_start(t_ms: Column, slide_ms: int) -> Column:
     return t_ms - F.pmod(t_ms, F.lit(slide_ms))
 
 
-EXACT = "decimal(38,18)"  # order-independent sum: decimal addition is exact
+# Order-independent sums: decimal addition is exact. Prices from LARGE up have fewer than seven
+# decimal places and are summed apart, so neither sum can overflow below ten billion ticks.
+EXACT, EXACT_LARGE, LARGE = "decimal(38,18)", "decimal(38,6)", 1e10
 
 
-def mean_price(n: Column, exact_sum: Column, price_sum: Column, odd: Column, single: Column) -> Column:
-    """The mean of a group's prices from its partial state.
+def exact_parts(price: Column) -> tuple[Column, Column]:
+    """A price as a decimal in the column for its size, zero in the other; the large one is null beyond 1e22."""
+    small = F.abs(price) < LARGE
+    return (F.when(small, price.try_cast(EXACT)).when(price.isNotNull(), F.lit(0).cast(EXACT)),
+            F.when(small, F.lit(0).cast(EXACT_LARGE)).when(F.abs(price) < 1e22, price.try_cast(EXACT_LARGE)))
 
-    One price is its own mean (exact). Otherwise the exact decimal sum is
+
+def mean_price() -> Column:
+    """The mean of a group's prices from the columns of its partial state.
+
+    One price is its own mean (exact). Otherwise the exact decimal sums are
     divided once, so the result does not depend on how rows were split or
-    ordered across tasks; a group holding a price that has no such decimal
-    (non-finite, or beyond 1e20) falls back to the double sum.
+    ordered across tasks; only a group holding a price of 1e22 or more uses
+    the double sum.
     """
-    return (F.when(n == 1, single)
-            .when(odd > 0, price_sum / n)
-            .otherwise(exact_sum.cast("double") / n))
+    n = F.col("n")
+    return (F.when(n == 1, F.col("single"))
+            .when(F.col("odd") > 0, F.col("price_sum") / n)
+            .otherwise((F.col("exact_sum").cast("double") + F.col("large_sum").cast("double")) / n))
 
 
 def _finish(sums: DataFrame, length_ms: int) -> DataFrame:
     """Mean of each (code, start_ts) partial state, rounded half-up to three places."""
     means = (sums.filter(F.col("n") > 0)
-             .select("code", "start_ts", mean_price(F.col("n"), F.col("exact_sum"), F.col("price_sum"),
-                                                    F.col("odd"), F.col("single")).alias("_mean")))
+             .select("code", "start_ts", mean_price().alias("_mean")))
     return means.select("code", round_price(F.col("_mean")).alias("avg_price"), "start_ts",
                         (F.col("start_ts") + F.lit(length_ms)).alias("end_ts"))
 
 
 def price_state(price: Column) -> list[Column]:
     """Aggregates of the mergeable partial state of a group of prices (null prices are not counted)."""
-    exact = price.try_cast(EXACT)
-    return [F.count(price).alias("n"), F.sum(exact).alias("exact_sum"), F.sum(price).alias("price_sum"),
-            F.count_if(price.isNotNull() & exact.isNull()).alias("odd"), F.min(price).alias("single")]
+    exact, large = exact_parts(price)
+    return [F.count(price).alias("n"), F.sum(exact).alias("exact_sum"), F.sum(large).alias("large_sum"),
+            F.sum(price).alias("price_sum"), F.count_if(price.isNotNull() & large.isNull()).alias("odd"),
+            F.min(price).alias("single")]
 
 
 def merge_state() -> list[Column]:
     """Aggregates merging partial states: counts and sums add, the single price is the minimum."""
-    return [F.sum("n").alias("n"), F.sum("exact_sum").alias("exact_sum"), F.sum("price_sum").alias("price_sum"),
-            F.sum("odd").alias("odd"), F.min("single").alias("single")]
+    return [F.sum("n").alias("n"), F.sum("exact_sum").alias("exact_sum"), F.sum("large_sum").alias("large_sum"),
+            F.sum("price_sum").alias("price_sum"), F.sum("odd").alias("odd"), F.min("single").alias("single")]
 
 
 def window_sums(ticks: DataFrame, time_col: str, slide_ms: int) -> DataFrame:
@@ -94,15 +104,14 @@ def sliding_means(ticks: DataFrame, time_col: str, length_ms: int = 30_000,
     fanned = (per_bucket
               .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
               .select("code", (F.col("start_ts") - F.col("_i") * F.lit(slide_ms)).alias("start_ts"),
-                      "n", "exact_sum", "price_sum", "odd", "single"))
+                      "n", "exact_sum", "large_sum", "price_sum", "odd", "single"))
     return _finish(merge_sums(fanned), length_ms)
 
 
 def keyed_means(ticks: DataFrame) -> DataFrame:
     """Each code's mean price over all its ticks, with no window bounds."""
     sums = ticks.groupBy("code").agg(*price_state(F.col("trade_price")))
-    mean = mean_price(F.col("n"), F.col("exact_sum"), F.col("price_sum"), F.col("odd"), F.col("single"))
-    return sums.select("code", mean.alias("_mean")).select("code", round_price(F.col("_mean")).alias("avg_price"))
+    return sums.select("code", mean_price().alias("_mean")).select("code", round_price(F.col("_mean")).alias("avg_price"))
 
 
 def merge_window_partials(partials: DataFrame) -> DataFrame:
@@ -117,12 +126,11 @@ def merge_window_partials(partials: DataFrame) -> DataFrame:
     """
     keys = ["code", "start_ts", "end_ts"]
     one_each = partials.select("partial_id", *keys, "n", "price_sum").distinct()
-    exact = F.col("price_sum").try_cast(EXACT)
+    exact, large = exact_parts(F.col("price_sum"))
     totals = (one_each.groupBy(*keys)
-              .agg(F.sum("n").alias("n"), F.sum(exact).alias("exact_sum"), F.sum("price_sum").alias("price_sum"),
-                   F.count_if(exact.isNull()).alias("odd"))
+              .agg(F.sum("n").alias("n"), F.sum(exact).alias("exact_sum"), F.sum(large).alias("large_sum"),
+                   F.sum("price_sum").alias("price_sum"), F.count_if(large.isNull()).alias("odd"))
+              .withColumn("single", F.col("price_sum"))  # of one tick: the other partials are empty
               .filter(F.col("n") > 0))
-    mean = F.when(F.col("odd") > 0, F.col("price_sum") / F.col("n")) \
-        .otherwise(F.col("exact_sum").cast("double") / F.col("n"))
-    return (totals.select(*keys, F.col("n").cast("bigint").alias("n"), mean.alias("_mean"))
+    return (totals.select(*keys, F.col("n").cast("bigint").alias("n"), mean_price().alias("_mean"))
             .select(*keys, "n", round_price(F.col("_mean")).alias("avg_price")))

@@ -40,6 +40,8 @@ from tickwise.sinks.kv import write_cache_entries
 
 HEARTBEAT_SCHEMA = T.StructType([T.StructField("clock_ms", T.LongType())])
 HEARTBEAT_TOPIC = "__heartbeat__"
+#: Clocks that Spark's timestamps can hold (years 1 to 9999), in epoch milliseconds.
+CLOCK_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def rate_heartbeats(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
@@ -58,6 +60,23 @@ def write_heartbeat(spark: SparkSession, folder: str, clock_ms: int, name: str)
         .write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
+def _with_clock_reason(parsed: DataFrame, clock: str) -> DataFrame:
+    """Parsed records; one whose own time is no possible timestamp is rejected when that time is the clock."""
+    if clock != "event":
+        return parsed
+    outside = F.col("reason").isNull() & ~F.col("timestamp").between(*CLOCK_RANGE_MS)
+    return parsed.withColumn("reason", F.when(outside, F.lit("timestamp_out_of_range")).otherwise(F.col("reason")))
+
+
+def stream_rejects(records: DataFrame, clock: str = "arrival") -> DataFrame:
+    """topic, partition, offset, reason, value_text of the records that the window stream leaves out.
+
+    A stream without state, to be written by a query of its own beside the window stream.
+    """
+    parsed = _with_clock_reason(ticks.parse_records(records), clock)
+    return parsed.filter(F.col("reason").isNotNull()).select(*ticks.RECORD_KEY, "reason", "value_text")
+
+
 def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length_ms: int,
                         slide_ms: int | None = None, lateness_ms: int = 60_000,
                         clock: str = "arrival") -> DataFrame:
@@ -66,9 +85,10 @@ def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length
     ``clock`` is ``"arrival"`` (record time), ``"event"`` (payload timestamp)
     or ``"processing"`` (the micro-batch's own time, as a wall-clock window
     would see it; windows are then only as fine as the trigger interval).
+    Records that ``stream_rejects`` reports have no part in any window.
     """
     slide_ms = slide_ms or length_ms
-    parsed = ticks.parse_records(records).filter(F.col("reason").isNull())
+    parsed = _with_clock_reason(ticks.parse_records(records), clock).filter(F.col("reason").isNull())
     clock_col = {"arrival": F.col("arrival_ms"), "event": F.col("timestamp"),
                  "processing": F.unix_millis(F.current_timestamp())}[clock]
     data = parsed.select("topic", "partition", "offset", "code", "trade_price", clock_col.alias("clock_ms"))
@@ -89,9 +109,8 @@ def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length
     ends = F.window(F.window_time("window"), f"{slide_ms} milliseconds")
     sums = per_record.groupBy("code", ends.alias("bucket")).agg(*price_state(F.col("trade_price")))
     end_ts = F.unix_millis("bucket.end")
-    mean = mean_price(F.col("n"), F.col("exact_sum"), F.col("price_sum"), F.col("odd"), F.col("single"))
     means = (sums.filter(F.col("n") > 0)
-             .select("code", mean.alias("_mean"), (end_ts - F.lit(length_ms)).alias("start_ts"),
+             .select("code", mean_price().alias("_mean"), (end_ts - F.lit(length_ms)).alias("start_ts"),
                      end_ts.alias("end_ts")))
     return means.select("code", round_price(F.col("_mean")).alias("avg_price"), "start_ts", "end_ts")
 
@@ -122,13 +141,25 @@ def start_window_stream(records: DataFrame, heartbeats: DataFrame | None, out_di
                         length_ms: int = 10_000, slide_ms: int | None = None, lateness_ms: int = 60_000,
                         clock: str = "arrival", trigger: dict | None = None, ttl_seconds: int = 60,
                         kv_client_factory=None, echo_lines: int = 0):
-    """Start the stream; offsets and open-window state live in ``checkpoint_dir``."""
-    means = stream_window_means(records, heartbeats, length_ms, slide_ms, lateness_ms, clock)
-    writer = (means.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(publish_batch(out_dir, ttl_seconds, kv_client_factory, echo_lines)))
-    writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
-    return writer.start()
+    """Start the stream; offsets and open-window state live in ``checkpoint_dir``.
+
+    A continuous stream first reads what has landed up to now while its
+    heartbeats stand still. Otherwise the wall clock would close the windows of
+    a backlog, left by a stop, before all of its batches are read. A run with
+    the ``availableNow`` trigger reads heartbeats as they are, so a replay can
+    close the last windows.
+    """
+    def start(beats: DataFrame | None, when: dict):
+        means = stream_window_means(records, beats, length_ms, slide_ms, lateness_ms, clock)
+        writer = (means.writeStream.outputMode("append")
+                  .option("checkpointLocation", checkpoint_dir)
+                  .foreachBatch(publish_batch(out_dir, ttl_seconds, kv_client_factory, echo_lines)))
+        return writer.trigger(**when).start()
+
+    trigger = trigger or {"processingTime": "1 second"}
+    if heartbeats is not None and "availableNow" not in trigger:
+        start(heartbeats.withColumn("clock_ms", F.col("clock_ms") * 0), {"availableNow": True}).awaitTermination()
+    return start(heartbeats, trigger)
 
 
 def read_stream_results(spark: SparkSession, out_dir: str) -> DataFrame:
