@@ -5,6 +5,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 import brute
+from tickwise.functions import json_fields
 from tickwise.functions.jvm_text import jvm_double_text
 from tickwise.functions.rounding import round_price
 from tickwise.operators import ticks as TK
@@ -127,3 +128,11 @@ def test_large_means_and_their_text(spark):
     texts = spark.createDataFrame([(v,) for v in values], "x double").select("x", jvm_double_text(F.col("x")).alias("t")).collect()
     digits = lambda text: text.lower().split("e")[0].replace(".", "").rstrip("0")
     assert [r for r in texts if float(r.t) != r.x or len(digits(r.t)) != len(digits("%r" % r.x))] == []
+
+
+def test_single_quoted_text_is_not_json(spark):
+    # Made-up tick for the test.
+    tick = '{"type":"ticker","code":"KRW-A","timestamp":1,"trade_price":1,"trade_volume":1}'
+    rows = spark.createDataFrame([(0, tick), (1, tick.replace('"', "'"))], "i int, v string").withColumn("p", json_fields.parse_fields(F.col("v")))
+    found = {r.i: r.reason for r in rows.select("i", json_fields.reject_reason(F.col("v"), F.col("p")).alias("reason")).collect()}
+    assert found == {0: None, 1: "not_json"}
