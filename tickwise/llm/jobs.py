@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import bpe, chat, decontaminate, jaccard, pii, quality, repeats, shards, urls
+from tickwise.llm import bpe, chat, decontaminate, jaccard, pages, pii, quality, repeats, shards, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,8 +50,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block for every page."""
-    return urls.judge_pages(_table(spark, tables_dir, "pages"))
+    """Allow or block for every page, by rules and by the texts of the pages that share its URL template."""
+    judged = pages.with_text_verdict(_table(spark, tables_dir, "pages"), _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return urls.judge_pages(judged)
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

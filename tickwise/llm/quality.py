@@ -135,6 +135,13 @@ def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.join(known.dropDuplicates(["_id"]), documents.doc_id == F.col("_id"))
 
 
+def labelled_documents(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Different texts of at most ``sample_rows`` labelled documents, with a 0/1 column for each head."""
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    text = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return _labelled(text, F.broadcast(chosen)).select("text", *HEADS).dropDuplicates(["text"])
+
+
 def score_documents(documents: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``documents`` with the probability of each head: columns ``p_toxic`` and ``p_poor``.
 
@@ -143,10 +150,7 @@ def score_documents(documents: DataFrame, labels: DataFrame, site: str = "source
     labels for one id any one counts. Without labels every probability is even.
     """
     spark = documents.sparkSession
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    text = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = _labelled(text, F.broadcast(chosen)).select("text", *HEADS).dropDuplicates(["text"])
-    fitted = spark.sparkContext.broadcast(fit_evidence(known))
+    fitted = spark.sparkContext.broadcast(fit_evidence(labelled_documents(documents, labels, sample_rows)))
 
     @F.arrow_udf(T.StructType([T.StructField(h, T.DoubleType()) for h in HEADS]))
     def evidence(texts: pa.Array) -> pa.Array:

@@ -2,8 +2,9 @@
 
 Each host has a tree of path segments. Segments that vary from page to page
 (numbers, and positions where a host's segments hardly ever repeat) become
-wildcards, so that a path turns into a template such as ``/en/*.html``. Labelled
-pages are counted at every node of the tree. Going down from the host,
+wildcards, so that a path turns into a template such as ``/en/*.html``. A page's
+label is what its own text tells, or else the verdict of its rule. Labelled pages
+are counted at every node of the tree. Going down from the host,
 
 * a branch whose share of blocked pages doesn't differ significantly from what is
   known above it is merged with its parent: it keeps the parent's share;
@@ -87,16 +88,18 @@ def blocked_share(templates: DataFrame, prior: float, weight: float = 2.0, z: fl
 def judge_pages(pages: DataFrame, rules: list[Rule] = RULES, threshold: float = 0.8) -> DataFrame:
     """Host, path, the rule that fits and the verdict for every page.
 
-    Pages under a rule get its verdict and are the labelled pages from which all
-    others are judged. A page without URL, or without ``://``, has an empty host
-    and path. Repeated rows stay.
+    Pages under a rule get its verdict. All others are judged by the labelled pages
+    of their template: labels come from the boolean column ``bad`` where there is
+    one and it is not null, and from the rules elsewhere. A page without URL, or
+    without ``://``, has an empty host and path. Repeated rows stay.
     """
     host, path = url_parts(F.col("url"))
-    rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    rows = with_template(rows)
-    blocked = F.count_if(F.col("found.verdict") == BLOCK)
-    templates = rows.groupBy("host", "segments").agg(F.count("found").alias("n"), blocked.alias("blocked"))
-    total = rows.agg(F.count("found").alias("n"), blocked.alias("blocked")).first()
+    bad = F.col("bad") if "bad" in pages.columns else F.lit(None).cast("boolean")
+    rows = pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad")).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    rows = with_template(rows.withColumn("bad", F.coalesce("bad", F.col("found.verdict") == BLOCK)))
+    counts = F.count("bad").alias("n"), F.count_if("bad").alias("blocked")
+    templates = rows.groupBy("host", "segments").agg(*counts)
+    total = rows.agg(*counts).first()
     shares = blocked_share(templates, (total.blocked + 1) / (total.n + 2))
     judged = rows.join(shares, ["host", "segments"], "left")
     verdict = F.coalesce("found.verdict", F.when(F.col("share") >= threshold, F.lit(BLOCK)).otherwise(F.lit(ALLOW)))
