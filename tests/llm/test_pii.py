@@ -45,7 +45,16 @@ def test_words_that_give_an_identifier_away_are_masked(spark):
     text = {(r.doc_id, r.spans): r.text for r in out.collect()}
     assert text[0, None] == "w0 x0 mail <TERM> at <EMAIL> or y0 z0"
     assert text[10, "own"] == "q0 mail someone at or <EMAIL> or r0"
-    assert text[40, None] == "Zebulon is not near any" and text[None, None] == "<EMAIL>"
+    assert text[40, None] == "<TERM> is not near any" and text[None, None] == "<EMAIL>"
+
+
+def test_whole_texts_and_the_whole_corpus_count(spark):
+    far = " ".join(["filler"] * 30)
+    tied = [(i, f"Zebulon wrote a{i} {far} b{i} zeb@example.com c{i}. Often zebulon", None) for i in range(5)]
+    docs = spark.createDataFrame(tied + [(10 + i, f"Often wrote {far} d{i}", None) for i in range(9)], SCHEMA)
+    text = {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()}
+    assert text[0] == f"<TERM> wrote a0 {far} b0 <EMAIL> c0. Often <TERM>"  # "often" is common in texts without the address
+    assert text[10] == f"Often wrote {far} d0"
 
 
 def test_copies_count_as_one_context_and_rows_stay(spark):

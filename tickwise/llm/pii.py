@@ -3,15 +3,16 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and checked (part values, Luhn sum, number of digits). A pattern misses
 what stands around them: a name or an account word that always appears beside
-the same address still tells whose it was. So the words near every identifier
-are counted over the whole corpus, and a word is disclosing when
+the same address still tells whose it was. So it is counted over
+the whole corpus which words and identifiers occur in the same texts, and a word is
+disclosing when
 
-* it stands near one identifier in several different contexts, and
+* it comes with one identifier in several different contexts, and
 * given the word, that identifier is left with little uncertainty:
-  ``-log2(P(identifier | word))`` is at most ``max_bits``.
+  ``-log2(P(identifier | word))`` is at most ``max_bits``, where all texts with
+  the word count, also those without any identifier.
 
-Copies of a text share their contexts, so they count once. Disclosing words are
-masked where they stand near that identifier.
+Copies of a text count once. Disclosing words are masked wherever they stand.
 """
 
 from __future__ import annotations
@@ -37,8 +38,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 WORD = re.compile(r"\w+")
 
-#: Words on either side of an identifier that are looked at, and the characters they are searched in.
+#: Words on either side of an identifier that make up its context, and the characters they are searched in.
 REACH_WORDS, REACH_CHARS = 4, 80
+#: Disclosing words up to which they are sent to every executor.
+BROADCAST_TERMS = 100_000
 
 Span = tuple[str, int, int, str]
 
@@ -82,35 +85,51 @@ def identifiers(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _near(text: str, spans: list[Span]) -> Iterator[tuple[str, str, str, int, int]]:
-    """Identifier, lower-case word, context, start and end of each word near an identifier."""
-    taken = [(s, e) for _, s, e, _ in spans]
-    for kind, start, end, value in spans:
-        before, after = max(0, start - REACH_CHARS), min(len(text), end + REACH_CHARS)
-        words = list(WORD.finditer(text, before, start))[-REACH_WORDS:] + list(WORD.finditer(text, end, after))[:REACH_WORDS]
-        words = [m for m in words if not (m.start() == before > 0 or m.end() == after < len(text))]  # cut off
-        context = " ".join(m[0] for m in words)
-        for m in words:
-            if not m[0].isdigit() and not any(s < m.end() and m.start() < e for s, e in taken):
-                yield f"{kind}:{value}", m[0].lower(), context, m.start(), m.end()
+def _context(text: str, start: int, end: int) -> str:
+    before, after = WORD.findall(text, max(0, start - REACH_CHARS), start), WORD.findall(text, end, end + REACH_CHARS)
+    return " ".join(before[-REACH_WORDS:] + after[:REACH_WORDS])
 
 
+def _words(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """Words that are neither numbers nor part of an identifier."""
+    taken, at, reached = sorted((s, e) for _, s, e, _ in spans), 0, 0
+    for m in WORD.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            reached, at = max(reached, taken[at][1]), at + 1
+        if m.start() >= reached and not m[0].isdigit():
+            yield m
 
-_PLACE = T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType())
-_KIND_AND_PLACE = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), *_PLACE]))
-_NEAR = T.ArrayType(T.StructType([*[T.StructField(c, T.StringType()) for c in ("entity", "term", "context")], *_PLACE]))
 
+_KIND_AND_PLACE = T.ArrayType(T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType()))
+_ENTITIES = T.ArrayType(T.StructType().add("entity", T.StringType()).add("context", T.StringType()))
 
-@F.arrow_udf(T.StructType().add("spans", _KIND_AND_PLACE).add("near", _NEAR))
-def _scan(texts: pa.Array) -> pa.Array:
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _terms(texts: pa.Array) -> pa.Array:
+    """The different words of each text, in lower case."""
+    found = ((text, identifiers(text)) for text in (t.as_py() or "" for t in texts))
+    return pa.array([list({m[0].lower() for m in _words(text, spans)} if spans else {w.lower() for w in set(WORD.findall(text)) if not w.isdigit()}) for text, spans in found], pa.list_(pa.string()))
+
+
+@F.arrow_udf(_ENTITIES)
+def _entities(texts: pa.Array) -> pa.Array:
+    """The different identifiers of each text, each with the words around its first place."""
+    rows = []
+    for text in (t.as_py() or "" for t in texts):
+        first = {f"{kind}:{value}": (start, end) for kind, start, end, value in reversed(identifiers(text))}
+        rows.append([{"entity": entity, "context": _context(text, *place)} for entity, place in first.items()])
+    return pa.array(rows, pa.list_(pa.struct([("entity", pa.string()), ("context", pa.string())])))
+
+
+@F.arrow_udf(_KIND_AND_PLACE)
+def _spans(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    """Identifiers of each text, and then the places of the given words."""
     rows = []
-    for text in texts:
+    for text, told in zip(texts, terms.to_pylist()):
         spans = identifiers(text := text.as_py() or "")
-        rows.append({"spans": [dict(zip(("kind", "start", "end"), s)) for s in spans],
-                     "near": [dict(zip(("entity", "term", "context", "start", "end"), n)) for n in _near(text, spans)]})
-    span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-    near = [(c, pa.string()) for c in ("entity", "term", "context")] + span[1:]
-    return pa.array(rows, pa.struct([("spans", pa.list_(pa.struct(span))), ("near", pa.list_(pa.struct(near)))]))
+        places = [(TERM, *m.span()) for m in _words(text, spans) if m[0].lower() in told] if (told := set(told or ())) else []
+        rows.append([dict(zip(("kind", "start", "end"), s)) for s in [*spans, *places]])
+    return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
 
 @F.arrow_udf(T.StringType())
@@ -129,13 +148,17 @@ def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def disclosing_terms(near: DataFrame, min_contexts: int = 3, max_bits: float = 0.5) -> DataFrame:
-    """Pairs of an identifier and a word that gives it away (columns ``entity``, ``term``, ``bits``)."""
-    pairs = near.select("entity", "term", F.xxhash64("context").alias("context")).distinct().groupBy("entity", "term").agg(F.count("*").alias("n"))
-    terms = pairs.groupBy("term").agg(F.sum("n").alias("of_term"))
+def disclosing_terms(texts: DataFrame, min_contexts: int = 3, max_bits: float = 0.5) -> DataFrame:
+    """Pairs of an identifier and a word that gives it away (columns ``entity``, ``term``, ``bits``), from different ``text``."""
+    held = texts.select("text", F.inline(_entities("text")))
+    # a word has no more contexts with an identifier than the identifier has
+    often = held.groupBy("entity").agg(F.count_distinct("context").alias("n")).filter(F.col("n") >= min_contexts).select("entity")
+    pairs = (held.join(often, "entity").select("entity", "context", F.explode(_terms("text")).alias("term"))
+             .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
+             .groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("contexts")).filter(F.col("contexts") >= min_contexts))
+    everywhere = texts.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
     bits = -F.log2(F.col("n") / F.col("of_term"))
-    return (pairs.filter(F.col("n") >= min_contexts).join(terms, "term")
-            .select("entity", "term", bits.alias("bits")).filter(F.col("bits") <= max_bits))
+    return pairs.join(everywhere, "term").select("entity", "term", bits.alias("bits")).filter(F.col("bits") <= max_bits)
 
 
 def find_spans(documents: DataFrame, text: str = "text", key: str = "doc_id", keep_text: bool = False,
@@ -148,14 +171,14 @@ def find_spans(documents: DataFrame, text: str = "text", key: str = "doc_id", ke
     """
     own = [c for c in documents.columns if keep_text or c == key]
     digest = F.xxhash64(text)
-    scanned = documents.select(F.col(key).alias("_key"), digest.alias("_text"), _scan(F.col(text)).alias("_found"))
-    near = scanned.select("_key", "_text", F.inline("_found.near"))
-    terms = (near.join(disclosing_terms(near, min_contexts, max_bits).select("entity", "term"), ["entity", "term"])
-             .groupBy("_key", "_text").agg(F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("_terms")))
-    rows = documents.select(*own, F.col(key).alias("_own_key"), digest.alias("_own_text"), _scan(F.col(text)).getField("spans").alias("_base"))
-    joined = rows.join(terms, rows._own_key.eqNullSafe(terms._key) & (rows._own_text == terms._text), "left")
-    spans = F.concat("_base", F.coalesce("_terms", F.array().cast(_KIND_AND_PLACE)))
-    return joined.select(*[rows[c] for c in own if c != "spans"], spans.alias("spans"))
+    disclosing = disclosing_terms(documents.select(F.col(text).alias("text")).distinct(), min_contexts, max_bits).select("term").distinct().persist()
+    if disclosing.count() <= BROADCAST_TERMS:  # otherwise every word of the corpus would be moved
+        disclosing = F.broadcast(disclosing)
+    told = (documents.select(F.col(key).alias("_key"), digest.alias("_text"), F.explode(_terms(text)).alias("term")).join(disclosing, "term")
+            .groupBy("_key", "_text").agg(F.collect_set("term").alias("_told")))
+    rows = documents.select(*own, F.col(key).alias("_own_key"), digest.alias("_own_text"), F.col(text).alias("_scanned"))
+    joined = rows.join(told, rows._own_key.eqNullSafe(told._key) & (rows._own_text == told._text), "left")
+    return joined.select(*[rows[c] for c in own if c != "spans"], _spans("_scanned", "_told").alias("spans"))
 
 
 def mask_personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
