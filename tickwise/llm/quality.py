@@ -114,7 +114,7 @@ def fit_evidence(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def site_rates(labelled: DataFrame, site: str, path: str) -> DataFrame:
-    """For every labelled site and path, the prior log-odds of each head."""
+    """For every labelled site and path, the prior log-odds of each head, and those of the whole site."""
     total = labelled.agg(F.count("*").alias("n"), *[F.avg(h).alias(h) for h in HEADS]).first()
     paths = labelled.groupBy(site, path).agg(F.count("*").alias("n"), *[F.sum(h).alias(h) for h in HEADS])
     sites = paths.groupBy(site).agg(F.sum("n").alias("site_n"), *[F.sum(h).alias(f"site_{h}") for h in HEADS])
@@ -126,7 +126,7 @@ def site_rates(labelled: DataFrame, site: str, path: str) -> DataFrame:
         strength = min(1e4, max(2.0, mean * (1 - mean) / between - 1))
         of_site = (F.col(f"site_{h}") + strength * mean) / (F.col("site_n") + strength)
         rate = (F.col(h) + strength * of_site) / (F.col("n") + strength)
-        odds.append(F.ln(rate / (1 - rate)).alias(f"_{h}_odds"))
+        odds += [F.ln(rate / (1 - rate)).alias(f"_{h}_odds"), F.ln(of_site / (1 - of_site)).alias(f"_{h}_site_odds")]
     return paths.join(sites, site).select(F.col(site).alias("_site"), F.col(path).alias("_path"), *odds)
 
 
@@ -146,7 +146,8 @@ def score_documents(documents: DataFrame, labels: DataFrame, site: str = "source
     """``documents`` with the probability of each head: columns ``p_toxic`` and ``p_poor``.
 
     Null and empty texts have no evidence of their own and get the rate of their
-    site; a site without labels, or a null one, gets the global rate. Of several
+    path. A path without labels gets the rate of its site; a site without labels,
+    or a null one, gets the global rate. Of several
     labels for one id any one counts. Without labels every probability is even.
     """
     spark = documents.sparkSession
@@ -165,14 +166,16 @@ def score_documents(documents: DataFrame, labels: DataFrame, site: str = "source
     everywhere = _labelled(sites, labels)
     rates = site_rates(everywhere, "_s", "_p")
     mean = everywhere.agg(*[F.avg(h).alias(h) for h in HEADS]).first()
+    whole = rates.groupBy(F.col("_site").alias("_whole_site")).agg(*[F.first(f"_{h}_site_odds").alias(f"_{h}_whole_odds") for h in HEADS])
     if rates.count() <= BROADCAST_ROWS:
-        rates = F.broadcast(rates)
+        rates, whole = F.broadcast(rates), F.broadcast(whole)
     joined = documents.withColumn("_evidence", evidence(F.coalesce("text", F.lit("")))).join(
-        rates, documents[site].eqNullSafe(F.col("_site")) & documents[path].eqNullSafe(F.col("_path")), "left")
+        rates, documents[site].eqNullSafe(F.col("_site")) & documents[path].eqNullSafe(F.col("_path")), "left").join(
+        whole, documents[site] == F.col("_whole_site"), "left")
 
     def probability(head: str) -> Column:
         rate = min(max(mean[head] if mean[head] is not None else 0.5, 1e-3), 1 - 1e-3)
-        odds = F.col(f"_evidence.{head}") + F.coalesce(f"_{head}_odds", F.lit(math.log(rate / (1 - rate))))
+        odds = F.col(f"_evidence.{head}") + F.coalesce(f"_{head}_odds", f"_{head}_whole_odds", F.lit(math.log(rate / (1 - rate))))
         return 1 / (1 + F.exp(-odds))
 
     own = [documents[c] for c in documents.columns if c not in ("p_toxic", "p_poor")]
