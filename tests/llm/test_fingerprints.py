@@ -23,6 +23,15 @@ def test_equal_samples_estimate_the_weighted_similarity(spark):
     assert len(pairs) == 39 and abs(sum(errors) / 39) < 0.06 and max(map(abs, errors)) < 0.25
 
 
+def test_near_copies_are_estimated_closely_by_default(spark):
+    texts = [[f"w{i}-{n}" for n in range(110)] for i in range(80)]
+    rows = [(i, " ".join(t[:100]), " ".join(t[10:])) for i, t in enumerate(texts)]  # 90 of 110 words are in both
+    docs = spark.createDataFrame(rows, "doc_id long, one string, two string")
+    one, two = (P.text_fingerprints(docs, ["doc_id"], text=side).withColumnRenamed("samples", side) for side in ("one", "two"))
+    errors = [r.like - 90 / 110 for r in one.join(two, "doc_id").select(P.likeness(F.col("one"), F.col("two")).alias("like")).collect()]
+    assert len(errors) == 80 and (sum(e * e for e in errors) / 80) ** 0.5 < 0.05
+
+
 def test_odd_texts(spark):
     rows = [(1, None, "x"), (2, "", None), (3, " \n", None), (4, "same words same", None), (5, " words  same\tsame ", None), (None, "other", None), (None, "other", None)]
     found = {r.doc_id: r.text for r in P.text_fingerprints(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).select("doc_id", P.as_text(F.col("samples")).alias("text")).collect()}

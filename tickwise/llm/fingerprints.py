@@ -19,10 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 96
 WINNER_BITS = 24
-#: Samples that share r and b of a word. Each sample keeps its distribution; sharing saves most of the work.
-SHARED = 4
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -31,19 +29,14 @@ def _bits(drawn: Column, skip: int, n: int) -> Column:
     return F.shiftrightunsigned(F.shiftleft(drawn, skip), 64 - n) + F.lit(0.5)
 
 
-def _levels(term: Column, log_weight: Column, group: int) -> Column:
-    """What a word brings into a group of samples: the factor of its draws, and a hash of the word with its t."""
-    r = -F.ln(_bits(F.xxhash64(term, F.lit(-1 - group)), 0, 32) * _bits(F.xxhash64(term, F.lit(-1 - group)), 32, 32) * F.lit(2.0**-64))
-    b = _bits(F.xxhash64(F.lit(-1 - group), term), 0, 32) * F.lit(2.0**-32)
+def _sample(term: Column, log_weight: Column, number: int) -> Column:
+    """What a word brings into a sample: a, and a hash of the word with its t."""
+    gamma = lambda drawn: -F.ln(_bits(drawn, 0, 32) * _bits(drawn, 32, 32) * F.lit(2.0**-64))
+    r, c = gamma(F.xxhash64(term, F.lit(-1 - number))), gamma(F.xxhash64(term, F.lit(number)))
+    b = _bits(F.xxhash64(F.lit(-1 - number), term), 0, 32) * F.lit(2.0**-32)
     t = F.floor(log_weight / r + b)
     winner = F.xxhash64(term, t).bitwiseAND(F.lit((1 << WINNER_BITS) - 1))
-    return F.struct(F.exp(-r * (t - b + 1.0)).alias("factor"), winner.alias("winner"))
-
-
-def _sample(term: Column, factor: Column, winner: Column, number: int) -> Column:
-    drawn = F.xxhash64(term, F.lit(number))
-    a = -F.ln(_bits(drawn, 0, 32) * _bits(drawn, 32, 32) * F.lit(2.0**-64)) * factor
-    return F.shiftleft((a * F.lit(2.0**33)).cast("long"), WINNER_BITS).bitwiseOR(winner)
+    return F.shiftleft((c * F.exp(-r * (t - b + 1.0)) * F.lit(2.0**33)).cast("long"), WINNER_BITS).bitwiseOR(winner)
 
 
 def text_fingerprints(texts: DataFrame, key: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -55,9 +48,8 @@ def text_fingerprints(texts: DataFrame, key: list[str], text: str = "text", samp
     """
     words = texts.select(*key, F.explode(F.split(text, WORD_GAP)).alias("word")).filter("word != ''").select(*key, F.xxhash64("word").alias("term"))
     weighted = words.groupBy(*key, "term").agg(F.ln(F.count("*")).alias("log_weight"))
-    levels = weighted.select(*key, "term", *[_levels(F.col("term"), F.col("log_weight"), g).alias(f"g{g}") for g in range(-(-samples // SHARED))])
-    draws = [_sample(F.col("term"), F.col(f"g{i // SHARED}.factor"), F.col(f"g{i // SHARED}.winner"), i) for i in range(samples)]
-    lowest = levels.groupBy(*key).agg(*[F.min(draw).alias(f"s{i}") for i, draw in enumerate(draws)])
+    draws = weighted.select(*key, *[_sample(F.col("term"), F.col("log_weight"), i).alias(f"s{i}") for i in range(samples)])
+    lowest = draws.groupBy(*key).agg(*[F.min(f"s{i}").alias(f"s{i}") for i in range(samples)])
     return lowest.select(*key, F.array(*[F.col(f"s{i}").bitwiseAND(F.lit((1 << WINNER_BITS) - 1)).cast("int") for i in range(samples)]).alias("samples"))
 
 
