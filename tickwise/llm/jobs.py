@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import bpe, chat, decontaminate, jaccard, pages, pii, quality, repeats, shards, urls
+from tickwise.llm import bpe, chat, decontaminate, jaccard, pages, pii, quality, repeats, shards, simhash, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document and the text that they decode to."""
     return bpe.token_round_trip(_table(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group that it belongs to."""
+    return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
