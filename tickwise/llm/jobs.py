@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import bpe, chat, decontaminate, jaccard, pages, pii, quality, repeats, shards, simhash, urls
+from tickwise.llm import bpe, chat, decontaminate, divergence, jaccard, pages, pii, quality, repeats, shards, simhash, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group that it belongs to."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of every source differs from the others of its language, and by which words."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
