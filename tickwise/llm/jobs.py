@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import bpe, chat, decontaminate, divergence, jaccard, pages, pii, quality, repeats, shards, simhash, urls
+from tickwise.llm import align, bpe, chat, decontaminate, divergence, jaccard, pages, pii, quality, repeats, shards, simhash, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,6 +18,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    """The word-piece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document has already occurred earlier."""
     return repeats.repeats_report(_table(spark, tables_dir, "documents"))
@@ -73,3 +78,8 @@ def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the word use of every source differs from the others of its language, and by which words."""
     return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return align.alignment_report(_table(spark, tables_dir, "documents"), vocabulary_path(), piece_model_path())
