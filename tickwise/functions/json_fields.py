@@ -4,23 +4,27 @@ The feed's producer and consumer read a tick with a JSON tree's lenient
 accessors: text fields take any scalar's text, numbers accept numeric text and
 booleans, and anything else becomes zero. A field that is absent is an error.
 
+Only standard JSON counts, and only one value: text after it makes it invalid.
+Spark's parser stops behind the first value it reads, so the text is parsed as the
+first element of an array whose second element is the text's own hash. Only when
+exactly these two come back was the text one complete value.
+
 Parsing uses ``from_json`` with every wanted field typed as VARIANT: other
 fields (including very long ones) are skipped without being materialised, a
-repeated key keeps its last value, JSON ``null`` stays distinguishable from an
-absent field, and malformed text (truncated, ``NaN``, ``Infinity``, or a top
-level that is not an object) is flagged in ``_corrupt_record``.
+repeated key keeps its last value, and JSON ``null`` stays distinguishable from an
+absent field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TICK_FIELDS = ("type", "code", "timestamp", "trade_price", "trade_volume")
-CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false",
-                "columnNameOfCorruptRecord": CORRUPT}
+#: Field of the second element, which holds the text's hash.
+END = "_end"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 # Reasons a text is not a tick.
 NOT_JSON = "not_json"
@@ -28,14 +32,32 @@ NOT_OBJECT = "not_object"
 MISSING_FIELD = "missing_field"
 
 
-def variant_fields_schema(fields) -> T.StructType:
-    return T.StructType([T.StructField(f, T.VariantType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
+def keep_last_of_repeated_keys() -> None:
+    """Let the active session read objects with repeated keys, also inside other values."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_value(text: Column) -> Column:
+    """The text's only JSON value as a VARIANT, or null."""
+    keep_last_of_repeated_keys()
+    mark = F.xxhash64(text)
+    at = lambda v, place, kind: F.try_variant_get(v, f"$[{place}]", kind)
+    whole = lambda v: F.when((at(v, 1, "bigint") == mark) & at(v, 2, "variant").isNull(), at(v, 0, "variant"))
+    return _evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))), whole)
 
 
 def parse_fields(text: Column, fields=TICK_FIELDS) -> Column:
-    """A struct with one VARIANT per wanted field plus ``_corrupt_record``."""
-    return F.from_json(text, variant_fields_schema(fields), JSON_OPTIONS)
+    """A struct with one VARIANT per wanted field; null when the text is not one JSON object."""
+    keep_last_of_repeated_keys()
+    mark = F.xxhash64(text)
+    element = T.StructType([*(T.StructField(f, T.VariantType()) for f in fields), T.StructField(END, T.LongType())])
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), mark.cast("string"), F.lit("}]")), T.ArrayType(element), JSON_OPTIONS)
+    return _evaluated_once(parsed, lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))[END] == mark), F.get(p, F.lit(0))))
+
+
+def _evaluated_once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _is_container(v: Column) -> Column:
@@ -77,8 +99,8 @@ def reject_reason(text: Column, parsed: Column, fields=TICK_FIELDS) -> Column:
     ``not_json``: empty or invalid JSON; ``not_object``: valid JSON whose top
     level is not an object; ``missing_field``: an object lacking a field.
     """
-    corrupt = parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
-    valid_other = F.try_parse_json(text).isNotNull() & ~F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
+    corrupt = parsed.isNull()
+    valid_other = parse_value(text).isNotNull()
     missing = F.lit(False)
     for f in fields:
         missing = missing | parsed.getField(f).isNull()
