@@ -24,7 +24,7 @@ def _tick(code, price, ts=0):
 
 def _land(spark, folder, i, rows):
     df = spark.createDataFrame(
-        [(r["code"].encode(), r["value"].encode(), "ticks", 0, r["offset"],
+        [(r["code"].encode(), r["value"].encode(), "ticks", r.get("partition", 0), r["offset"],
           dt.datetime.fromtimestamp(r["arrival"] / 1000, dt.timezone.utc), 0) for r in rows], TICK_RECORDS)
     df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/landing-{i:05d}")
 
@@ -180,3 +180,38 @@ def test_processing_clock_flushes_an_idle_window(spark, scratch_dir):
         _run(spark, landing, beats, out, ck, clock="processing", lateness=0)
     got = [(r.code, r.avg_price, r.end_ts - r.start_ts) for r in SW.read_stream_results(spark, out).collect()]
     assert got == [("KRW-A", 1.5, 10_000)]
+
+
+def test_slow_partition_of_a_live_topic_loses_nothing(spark, scratch_dir):
+    import time
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    now = int(time.time()) // 10 * 10_000
+    behind = now - 600_000
+    for i in range(8):  # one file per micro-batch: partition 0 is live, partition 1 catches up on ten minutes
+        _land(spark, landing, i, [dict(code="KRW-A", value=_tick("KRW-A", 1.0), offset=i, arrival=now + i),
+                                  dict(code="KRW-B", value=_tick("KRW-B", 1.0 + i), partition=1, offset=i, arrival=behind + 70_000 * i)])
+    query = SW.start_window_stream(stream_table(spark, f"{landing}/*", "tick_records", 1), SW.rate_heartbeats(spark), out, f"{scratch_dir}/ck", lateness_ms=1000)
+    until = time.time() + 90
+    try:
+        while time.time() < until and (query.lastProgress is None or SW.read_stream_results(spark, out).count() < 9):
+            time.sleep(1)
+    finally:
+        query.stop()
+    got = sorted((r.code, r.start_ts, r.avg_price) for r in SW.read_stream_results(spark, out).collect())
+    assert got == [("KRW-A", now, 1.0)] + [("KRW-B", (behind + 70_000 * i) // 10_000 * 10_000, 1.0 + i) for i in range(8)]
+
+
+def test_windows_are_emitted_while_reading_and_late_ticks_count_in_the_oldest_open_one(spark, scratch_dir):
+    landing, beats, out, ck = (f"{scratch_dir}/{n}" for n in ("landing", "beats", "out", "ck"))
+    SW.write_heartbeat(spark, beats, 0, "beat-0")
+    arrivals = [(1_000, 10.0), (25_000, 20.0), (2_000, 40.0), (26_000, 30.0)]
+    emitted = []
+    for i, (arrival, price) in enumerate(arrivals):
+        _land(spark, landing, i, [dict(code="KRW-A", value=_tick("KRW-A", price), offset=i, arrival=T + arrival)])
+        _run(spark, landing, beats, out, ck, lateness=5_000)
+        emitted.append(SW.read_stream_results(spark, out).count())
+    assert emitted == [0, 1, 1, 1]
+    SW.write_heartbeat(spark, beats, T + 60_000, "beat-1")
+    _run(spark, landing, beats, out, ck, lateness=5_000)
+    # the tick that came 23 s late counts in the window from 20 s on, the oldest one open by then
+    assert sorted((r.start_ts - T, r.avg_price) for r in SW.read_stream_results(spark, out).collect()) == [(0, 10.0), (20_000, 30.0)]

@@ -43,30 +43,11 @@ def cache_state(writes: DataFrame) -> DataFrame:
                       "writes", F.col("w.write_id").alias("last_write_id"))
 
 
-def merge_cache_writes(state: DataFrame | None, writes: DataFrame) -> DataFrame:
-    """Upsert a batch of writes into a cache table keyed by ``key``.
-
-    ``state`` has the columns of ``cache_state``. A write whose write_id is not
-    above the key's last applied write_id has been applied before and is
-    skipped, so applying the same writes again changes nothing; applying a
-    log in consecutive slices equals applying it whole.
-    """
-    if state is None:
-        return cache_state(writes)
-    seen = state.select("key", "last_write_id")
-    fresh = (writes.join(seen, "key", "left")
-             .filter(F.col("last_write_id").isNull() | (F.col("write_id") > F.col("last_write_id")))
-             .drop("last_write_id"))
-    delta = cache_state(fresh)
-    cols = ["value", "written_at", "expires_at", "last_write_id"]
-    j = state.alias("o").join(delta.alias("n"), "key", "full")
-    take_new = F.col("n.last_write_id").isNotNull()
-    return j.select("key",
-                    *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols[:3]],
-                    (F.coalesce(F.col("o.writes"), F.lit(0)) + F.coalesce(F.col("n.writes"), F.lit(0)))
-                    .cast("bigint").alias("writes"),
-                    F.when(take_new, F.col("n.last_write_id")).otherwise(F.col("o.last_write_id"))
-                    .alias("last_write_id"))
+def merge_cache_states(states: DataFrame) -> DataFrame:
+    """One row per key from the states of separate slices of the write log, in whatever order they were applied."""
+    newest = F.max_by(F.struct("value", "written_at", "expires_at"), "last_write_id")
+    merged = states.groupBy("key").agg(newest.alias("w"), F.sum("writes").alias("writes"), F.max("last_write_id").alias("last_write_id"))
+    return merged.select("key", "w.*", "writes", "last_write_id")
 
 
 def _epoch_us(t: dt.datetime) -> int:

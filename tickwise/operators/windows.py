@@ -99,8 +99,14 @@ def sliding_means(ticks: DataFrame, time_col: str, length_ms: int = 30_000,
     """
     if length_ms % slide_ms:
         raise ValueError("window length must be a multiple of the slide")
-    per_bucket = window_sums(ticks, time_col, slide_ms)
+    return means_of_buckets(window_sums(ticks, time_col, slide_ms), length_ms, slide_ms)
+
+
+def means_of_buckets(per_bucket: DataFrame, length_ms: int, slide_ms: int) -> DataFrame:
+    """Means of the windows that cover partial states of one slide each."""
     k = length_ms // slide_ms
+    if k == 1:
+        return _finish(per_bucket, length_ms)
     fanned = (per_bucket
               .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
               .select("code", (F.col("start_ts") - F.col("_i") * F.lit(slide_ms)).alias("start_ts"),

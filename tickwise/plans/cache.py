@@ -6,7 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import kvcache, windows
+from tickwise.operators import kvcache, outputs, windows
+from tickwise.plans.ticks import window_average
+from tickwise.plans.tables import apply_cache_writes, read_cache_table
+from tickwise.session import new_work_dir
 from tickwise.sources.tables import read_table
 
 # The six hours the landed tables cover, in UTC.
@@ -25,8 +28,10 @@ def kv_live_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 
 def kv_cache_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole write log applied as upserts: final value, expiry and write count per key."""
-    return kvcache.merge_cache_writes(None, _writes(spark, tables_dir)).drop("last_write_id")
+    """The whole write log applied to a new cache table: final value, expiry and write count per key."""
+    table = f"{new_work_dir(spark, 'cache-table')}/cache"
+    apply_cache_writes(spark, _writes(spark, tables_dir), table)
+    return read_cache_table(spark, table)
 
 
 def kv_live_key_counts(spark: SparkSession, tables_dir: str, start: dt.datetime = DATA_START,
@@ -38,3 +43,8 @@ def kv_live_key_counts(spark: SparkSession, tables_dir: str, start: dt.datetime
 def partial_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final window means from the partial accumulators flushed by parallel tasks."""
     return windows.merge_window_partials(read_table(spark, tables_dir, "window_partials"))
+
+
+def missing_window_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window means that never reached the result cache."""
+    return outputs.unpublished(window_average(spark, tables_dir), _writes(spark, tables_dir))

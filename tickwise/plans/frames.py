@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.functions.json_fields import TICK_FIELDS
-from tickwise.operators import catalog, copies, frames, lag, sessions, windows
+from tickwise.operators import catalog, copies, delivery, frames, lag, market_frames, sessions, ticks, windows
+from tickwise.plans.tables import load_status_points, read_status_history
+from tickwise.session import new_work_dir
 from tickwise.sources.tables import read_table
 
 
@@ -76,5 +78,31 @@ def session_subscription_audit(spark: SparkSession, tables_dir: str) -> DataFram
 def frames_to_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: subscribed frames to 10 s mean prices by frame arrival."""
     _, snaps, markets = _session_context(spark, tables_dir)
-    ticks = sessions.subscribed_ticks(_parsed(spark, tables_dir), snaps, markets)
-    return windows.tumbling_means(ticks, "received_ms", windows.TEN_SECONDS)
+    subscribed = sessions.subscribed_ticks(_parsed(spark, tables_dir), snaps, markets)
+    return windows.tumbling_means(subscribed, "received_ms", windows.TEN_SECONDS)
+
+
+def session_catalog_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog snapshot in force for every feed session."""
+    snapshots, feed = (read_table(spark, tables_dir, name) for name in ("catalog_snapshots", "feed_sessions"))
+    found = feed.select("session_id", "opened_at").join(sessions.session_snapshots(feed, snapshots), "session_id")
+    return found.join(snapshots.select("snapshot_id", "fetched_at"), "snapshot_id", "left").select("session_id", "opened_at", "snapshot_id", "fetched_at")
+
+
+def ingest_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market and hour, ticks that should have been published but are not in the topic, and the reverse."""
+    _, snaps, markets = _session_context(spark, tables_dir)
+    expected = sessions.subscribed_ticks(_parsed(spark, tables_dir), snaps, markets)
+    return delivery.delivery_audit(expected, ticks.wire_ticks(read_table(spark, tables_dir, "tick_records")))
+
+
+def market_order_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume and turnover per market, minute and side of the order book."""
+    return market_frames.order_flow(read_table(spark, tables_dir, "ticker_frames"))
+
+
+def market_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History of every market's status, from a new table that the frames are loaded into."""
+    folder = new_work_dir(spark, "market-status")
+    load_status_points(spark, read_table(spark, tables_dir, "ticker_frames"), folder)
+    return read_status_history(spark, folder)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.functions.json_fields import TICK_FIELDS
-from tickwise.operators import copies, disorder, lateness, outputs, ticks, windows
+from tickwise.functions.json_fields import MISSING_FIELD, TICK_FIELDS
+from tickwise.operators import candles, copies, disorder, lateness, outputs, recovery, ticks, windows
 from tickwise.operators.alerts import price_move_alerts
+from tickwise.plans.tables import load_candles, read_candles
+from tickwise.session import new_work_dir
 from tickwise.sources.tables import read_table
 
 
@@ -94,3 +97,29 @@ def window_price_alert(spark: SparkSession, tables_dir: str, threshold_pct: floa
 def topic_arrival_disorder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition, how far records arrive behind earlier offsets (to size stream lateness)."""
     return disorder.arrival_disorder(_ticks(spark, tables_dir, ()))
+
+
+def market_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute price candles per market, from a new candle table that the topic is loaded into."""
+    folder = new_work_dir(spark, "market-candles")
+    load_candles(spark, _ticks(spark, tables_dir), folder)
+    return read_candles(spark, folder)
+
+
+def market_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the one-minute price returns of every two markets go together."""
+    return candles.correlations(candles.candles(candles.trades(_ticks(spark, tables_dir))))
+
+
+def market_dark_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the result cache held no mean for a market."""
+    ticked = _ticks(spark, tables_dir, ("code",))
+    start = windows.window_start(F.col("arrival_ms"), windows.TEN_SECONDS)
+    return outputs.dark_periods(ticked.select("code", (start + F.lit(windows.TEN_SECONDS)).alias("end_ts")))
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows whose mean changes when records with a misnamed price are counted as well."""
+    parsed = ticks.parse_records(_records(spark, tables_dir), PRICED)
+    recovered = recovery.recoverable(ticks.rejected_records(parsed.filter(F.col("reason") == MISSING_FIELD), "arrival_ms"))
+    return recovery.corrected_windows(windows.window_sums(ticks.accepted_ticks(parsed, PRICED), "arrival_ms", windows.TEN_SECONDS), recovered)

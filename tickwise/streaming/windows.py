@@ -1,7 +1,8 @@
 """Window means over the tick topic as a stream.
 
-The clock is a column of the records (the record's arrival time, or the
-tick's own timestamp); the watermark trails the greatest clock seen by the
+Windows by arrival time never drop a tick and are the work of ``arrival``. This
+module holds their outputs, and windows by other clocks: the tick's own timestamp,
+or the time of processing. There the watermark trails the greatest clock seen by the
 allowed lateness, and a window is emitted once, in append mode, when the
 watermark passes its end. A record arriving after its window closed is
 dropped, as Spark's window aggregation does.
@@ -35,11 +36,11 @@ from tickwise.functions.rounding import round_price
 from tickwise.operators import outputs, ticks
 from tickwise.operators.windows import mean_price, price_state
 from tickwise.schemas import WINDOW_RESULT
-from tickwise.sinks.files import write_batch_table, write_batch_text
+from tickwise.sinks.files import existing_table, write_batch_table, write_batch_text
 from tickwise.sinks.kv import write_cache_entries
+from tickwise.streaming.arrival import HEARTBEAT_TOPIC, start_arrival_stream
 
 HEARTBEAT_SCHEMA = T.StructType([T.StructField("clock_ms", T.LongType())])
-HEARTBEAT_TOPIC = "__heartbeat__"
 #: Clocks that Spark's timestamps can hold (years 1 to 9999), in epoch milliseconds.
 CLOCK_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -79,17 +80,16 @@ def stream_rejects(records: DataFrame, clock: str = "arrival") -> DataFrame:
 
 def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length_ms: int,
                         slide_ms: int | None = None, lateness_ms: int = 60_000,
-                        clock: str = "arrival") -> DataFrame:
+                        clock: str = "event") -> DataFrame:
     """Streaming code, avg_price, start_ts, end_ts from raw topic records.
 
-    ``clock`` is ``"arrival"`` (record time), ``"event"`` (payload timestamp)
-    or ``"processing"`` (the micro-batch's own time, as a wall-clock window
+    ``clock`` is ``"event"`` (payload timestamp) or ``"processing"`` (the micro-batch's own time, as a wall-clock window
     would see it; windows are then only as fine as the trigger interval).
     Records that ``stream_rejects`` reports have no part in any window.
     """
     slide_ms = slide_ms or length_ms
     parsed = _with_clock_reason(ticks.parse_records(records), clock).filter(F.col("reason").isNull())
-    clock_col = {"arrival": F.col("arrival_ms"), "event": F.col("timestamp"),
+    clock_col = {"event": F.col("timestamp"),
                  "processing": F.unix_millis(F.current_timestamp())}[clock]
     data = parsed.select("topic", "partition", "offset", "code", "trade_price", clock_col.alias("clock_ms"))
     if heartbeats is not None:
@@ -140,29 +140,22 @@ def publish_batch(out_dir: str, ttl_seconds: int = outputs.DEFAULT_TTL_SECONDS,
 def start_window_stream(records: DataFrame, heartbeats: DataFrame | None, out_dir: str, checkpoint_dir: str,
                         length_ms: int = 10_000, slide_ms: int | None = None, lateness_ms: int = 60_000,
                         clock: str = "arrival", trigger: dict | None = None, ttl_seconds: int = 60,
-                        kv_client_factory=None, echo_lines: int = 0):
+                        kv_client_factory=None, echo_lines: int = 0, pace: str = "slowest"):
     """Start the stream; offsets and open-window state live in ``checkpoint_dir``.
 
-    A continuous stream first reads what has landed up to now while its
-    heartbeats stand still. Otherwise the wall clock would close the windows of
-    a backlog, left by a stop, before all of its batches are read. A run with
-    the ``availableNow`` trigger reads heartbeats as they are, so a replay can
-    close the last windows.
+    Windows by arrival never drop a tick; see ``arrival`` for what ``pace`` means.
+    The other clocks drop ticks whose window has closed.
     """
-    def start(beats: DataFrame | None, when: dict):
-        means = stream_window_means(records, beats, length_ms, slide_ms, lateness_ms, clock)
-        writer = (means.writeStream.outputMode("append")
-                  .option("checkpointLocation", checkpoint_dir)
-                  .foreachBatch(publish_batch(out_dir, ttl_seconds, kv_client_factory, echo_lines)))
-        return writer.trigger(**when).start()
-
     trigger = trigger or {"processingTime": "1 second"}
-    if heartbeats is not None and "availableNow" not in trigger:
-        start(heartbeats.withColumn("clock_ms", F.col("clock_ms") * 0), {"availableNow": True}).awaitTermination()
-    return start(heartbeats, trigger)
+    publish = publish_batch(out_dir, ttl_seconds, kv_client_factory, echo_lines)
+    if clock == "arrival":
+        return start_arrival_stream(records, heartbeats, out_dir, checkpoint_dir, publish, length_ms, slide_ms or length_ms, lateness_ms, pace, trigger)
+    means = stream_window_means(records, heartbeats, length_ms, slide_ms, lateness_ms, clock)
+    writer = means.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
+    return writer.trigger(**trigger).start()
 
 
 def read_stream_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every window the stream has emitted (all micro-batch folders)."""
-    return (spark.read.schema(WINDOW_RESULT).parquet(f"{out_dir}/results")
-            .select("code", "avg_price", "start_ts", "end_ts"))
+    """Every window the stream has emitted so far (all micro-batch folders)."""
+    found = existing_table(spark, f"{out_dir}/results", WINDOW_RESULT)
+    return spark.createDataFrame([], WINDOW_RESULT) if found is None else found.select(*WINDOW_RESULT.fieldNames())
