@@ -9,15 +9,16 @@ from tickwise.sources import kafka as K
 def test_source_options_start_latest_and_keep_offsets_in_checkpoint():
     opts = K.kafka_source_options("b:9092", "ticks", group_id="g", max_offsets_per_trigger=1000)
     assert opts == {"kafka.bootstrap.servers": "b:9092", "subscribe": "ticks", "startingOffsets": "latest",
-                    "failOnDataLoss": "true", "kafka.group.id": "g", "maxOffsetsPerTrigger": "1000"}
+                    "failOnDataLoss": "true", "includeHeaders": "true", "kafka.group.id": "g", "maxOffsetsPerTrigger": "1000"}
     assert K.kafka_sink_options("b:9092", "ticks") == {"kafka.bootstrap.servers": "b:9092", "topic": "ticks"}
 
 
 def test_ingest_records_have_the_sink_shape(spark):
     records = K.to_kafka_records(PF.ticker_ingest(spark, tables("sf0.001")))
-    assert records.dtypes == [("key", "string"), ("value", "string")]
+    assert records.dtypes == [("key", "string"), ("value", "string"), ("headers", "array<struct<key:string,value:binary>>")]
     row = records.first()
     assert row.value.startswith('{"type":') and row.key in row.value
+    assert row.headers[0].key == "frame_seq" and int(row.headers[0].value) > 0
 
 
 def test_landed_topic_has_the_source_shape(spark):

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 import brute
 import fake_kv
 from conftest import tables
+from tickwise.operators import ticks
 from tickwise.plans import frames as PF
 from tickwise.plans import jobs as J
 from tickwise.plans import ticks as PT
+from tickwise.sources.kafka import resume_offsets, to_kafka_records
 from tickwise.sources.tables import read_table
 
 
@@ -163,21 +166,56 @@ def test_window_job_takes_topic_length_and_lifetime(spark, scratch_dir):
     assert spark.read.text(f"{other}/log_lines").count() == 0
 
 
-def test_a_failed_publication_is_sent_whole_by_the_next_try(spark, scratch_dir, monkeypatch):
-    d, sent = tables("sf0.001"), []
+@pytest.mark.parametrize("stopped", ["before sending", "after sending"])
+def test_a_stop_between_storing_and_sending_loses_and_repeats_no_frame(spark, scratch_dir, stopped):
+    d, topic, calls = tables("sf0.001"), [], []
     given = [read_table(spark, d, t) for t in ("ticker_frames", "catalog_snapshots", "feed_sessions")]
 
-    def publish(records, *_):
-        sent.append(records.count())
-        if len(sent) == 1:
+    def send(records):
+        calls.append(records.count())
+        if len(calls) > 1 or stopped == "after sending":
+            topic.extend(to_kafka_records(records).collect())
+        if len(calls) == 1:
             raise ConnectionError("the broker is away")
 
-    monkeypatch.setattr("tickwise.sources.kafka.write_tick_topic", publish)
     with pytest.raises(ConnectionError):
-        J.run_ticker_ingest(spark, *given, scratch_dir, kafka=("broker", "ticks"))
-    J.run_ticker_ingest(spark, *given, scratch_dir, kafka=("broker", "ticks"))
-    J.run_ticker_ingest(spark, *given, scratch_dir, kafka=("broker", "ticks"))
-    assert sent[0] == sent[1] == PF.ticker_ingest(spark, d).count() > 0 and sent[2] == 0
+        J.run_ticker_ingest(spark, *given, scratch_dir, send=send)
+    for _ in range(2):
+        J.run_ticker_ingest(spark, *given, scratch_dir, send=send)
+    want = PF.ticker_ingest(spark, d).collect()
+    assert calls == [len(want), len(want), 0]
+    # the topic as its reader sees it: each record at an offset of its own
+    at = F.lit(0).cast("timestamp")
+    read = spark.createDataFrame([(i, r.key.encode(), r.value.encode(), r.headers) for i, r in enumerate(topic)],
+                                 "offset long, key binary, value binary, headers array<struct<key string, value binary>>")
+    read = read.select("key", "value", F.lit("ticks").alias("topic"), F.lit(0).alias("partition"), "offset", at.alias("timestamp"), "headers")
+    half = len(topic) // 2 + 7  # the second load repeats frames of the first
+    for load in (read.filter(F.col("offset") < half), read.filter(F.col("offset") >= half), read):
+        J.land_ticks(spark, load, f"{scratch_dir}/ticks", f"{scratch_dir}/quarantine", f"{scratch_dir}/offsets")
+    landed = J.read_landed(spark, f"{scratch_dir}/ticks").collect()
+    assert sorted(r.code for r in landed) == sorted(r.key for r in want)
+
+
+def test_landing_parses_only_offsets_not_landed_yet(spark, scratch_dir, monkeypatch):
+    d = tables("odd")
+    records = read_table(spark, d, "tick_records")
+    numbers = sorted(r[0] for r in records.select("offset").distinct().collect())
+    low, high = numbers[len(numbers) // 3], numbers[len(numbers) // 2]
+    parsed, parse = [], ticks.parse_records
+    monkeypatch.setattr(ticks, "parse_records", lambda rows, *more: parsed.append(rows.select("topic", "partition", "offset").distinct().count()) or parse(rows, *more))
+    inner = F.col("offset").between(low, high)
+    for load in (records.filter(inner), records, records):  # the second load fills both sides of the first
+        J.land_ticks(spark, load, f"{scratch_dir}/ticks", f"{scratch_dir}/rejects", f"{scratch_dir}/offsets")
+    keys = records.select("topic", "partition", "offset").distinct()
+    first = keys.filter(inner).count()
+    assert parsed == [first, keys.count() - first, 0]
+    monkeypatch.undo()
+    assert J.read_landed(spark, f"{scratch_dir}/ticks").count() == PT.wire_tick_parse(spark, d).count()
+
+
+def test_reading_resumes_behind_the_first_unbroken_range(spark):
+    ranges = spark.createDataFrame([("t", 0, 0, 9), ("t", 0, 12, 20), ("t", 1, 5, 5), ("t", -1, 3, 400)], "topic string, partition int, first long, last long")
+    assert json.loads(resume_offsets(ranges)) == {"t": {"0": 10, "1": 6}}
 
 
 def test_two_loads_keep_both_quarantines(spark, scratch_dir):
