@@ -40,7 +40,7 @@ def test_feed_files_read_as_frames_and_catalog(spark, scratch_dir):
             '{"type":"ticker","code":"KRW-A","timesta', '{"type":"ticker","code":"KRW-B","timestamp":2,"trade_price":2,"trade_volume":1}']
     with open(os.path.join(feed, "part-1.txt"), "w") as f:
         f.write("\n".join(msgs) + "\n")
-    frames = read_feed_lines(spark, feed, session_id=7)
+    frames = read_feed_lines(spark, feed, os.path.join(scratch_dir, "files"), session_id=7)
     parsed = FR.parse_frames(frames)
     assert sorted((r.code, r.stream_type) for r in FR.frame_ticks(parsed).collect()) == [("KRW-A", "REALTIME"), ("KRW-B", None)]
     assert [r.reason for r in FR.frame_rejects(parsed).collect()] == ["not_json"]
@@ -51,3 +51,36 @@ def test_feed_files_read_as_frames_and_catalog(spark, scratch_dir):
         json.dump([{"market": "KRW-A", "korean_name": "a", "english_name": "A"}, {"market": "BTC-B"}], f, indent=2)
     snaps = read_catalog_responses(spark, cat)
     assert [r.market for r in C.catalog_markets(snaps).collect()] == ["KRW-A"]
+
+
+def test_feed_lines_have_numbers_of_their_own(spark, scratch_dir):
+    import os
+    from tickwise.sources.feed import LINES, read_feed_lines
+    feed, register = (os.path.join(scratch_dir, name) for name in ("feed", "files"))
+    os.makedirs(feed)
+    lines = [f"message {i % 7}" for i in range(5000)]  # identical messages recur
+    save = lambda name, when: (open(os.path.join(feed, name), "w").write("\n".join(lines) + "\n"), os.utime(os.path.join(feed, name), (when, when)))
+    save("b.txt", 1000)
+    save("a.txt", 2000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")  # many pieces to a file
+    try:
+        frames = read_feed_lines(spark, feed, register)
+        assert frames.rdd.getNumPartitions() > 1
+        want = {(number * LINES + i, line.encode()) for number in (1, 2) for i, line in enumerate(lines)}
+        assert {(r.frame_seq, bytes(r.frame)) for r in frames.collect()} == want and frames.count() == len(want)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    save("0.txt", 500)  # an older file that lands late does not move the others
+    again = {(r.frame_seq, bytes(r.frame)) for r in read_feed_lines(spark, feed, register).collect()}
+    assert again == want | {(3 * LINES + i, line.encode()) for i, line in enumerate(lines)}
+
+
+def test_catalogs_saved_in_the_same_millisecond_stay_apart(spark, scratch_dir):
+    import os
+    from tickwise.sources.feed import read_catalog_responses
+    for i in range(3):
+        path = os.path.join(scratch_dir, f"{i}.json")
+        with open(path, "w") as f:
+            f.write("[]")
+        os.utime(path, (5, 5 + i // 2))
+    assert sorted(r.snapshot_id for r in read_catalog_responses(spark, scratch_dir).collect()) == [5_000_000, 5_000_001, 6_000_000]

@@ -12,6 +12,7 @@ from tickwise.operators import ticks
 from tickwise.plans import frames as PF
 from tickwise.plans import jobs as J
 from tickwise.plans import ticks as PT
+from tickwise.schemas import TABLES
 from tickwise.sources.kafka import resume_offsets, to_kafka_records
 from tickwise.sources.tables import read_table
 
@@ -225,3 +226,30 @@ def test_two_loads_keep_both_quarantines(spark, scratch_dir):
     for part in ("frame_seq <= {}", "frame_seq > {}", "frame_seq > {}"):
         J.run_ticker_ingest(spark, frames.filter(part.format(int(middle))), snaps, sessions, scratch_dir)
     assert spark.read.parquet(f"{scratch_dir}/rejects").count() == PF.frame_rejects(spark, d).count()
+
+
+def test_quarantine_replay_corrects_outputs_once(spark, scratch_dir):
+    d, cols = tables("odd"), ["code", "start_ts", "avg_price"]
+    J.run_window_average_job(spark, read_table(spark, d, "tick_records"), scratch_dir)
+    before = _rows(J.read_results(spark, scratch_dir), cols)
+    corrected = PT.quarantine_replay(spark, d).collect()
+    recovered = sum(r.recovered for r in corrected)
+    rejected = spark.read.parquet(f"{scratch_dir}/rejects").count()
+    assert recovered > 0 and J.replay_quarantine(spark, scratch_dir) == recovered
+    want = {r[:2]: r[2] for r in before} | {(r.code, r.start_ts): r.avg_price for r in corrected}
+    for _ in range(2):
+        assert {r[:2]: r[2] for r in _rows(J.read_results(spark, scratch_dir), cols)} == want
+        entries = {r.key: r.value for r in spark.read.parquet(f"{scratch_dir}/cache_entries").collect()}
+        assert entries == {f"{code}:{start}:{start + 10_000}": brute.jvm_double_text(mean) for (code, start), mean in want.items()}
+        assert spark.read.text(f"{scratch_dir}/log_lines").count() == len(want)
+        assert spark.read.parquet(f"{scratch_dir}/rejects").count() == rejected - recovered
+        assert J.replay_quarantine(spark, scratch_dir) == 0
+
+
+def test_impossible_timestamps_are_reported_and_the_others_counted(spark, scratch_dir):
+    times = [2 ** 63 - 1, -2 ** 63, -1, 5, 2 ** 63 - 10_001]
+    text = '{{"type":"ticker","code":"KRW-A","timestamp":{},"trade_price":2,"trade_volume":1}}'
+    rows = [(b"k", text.format(t).encode(), "t", 0, i, dt.datetime(2026, 3, 1), 0) for i, t in enumerate(times)]
+    spark.createDataFrame(rows, TABLES["tick_records"]).write.parquet(f"{scratch_dir}/tick_records.parquet")
+    assert _rows(PT.ticks_without_window(spark, scratch_dir), ["offset"]) == [(0,), (1,)]
+    assert _rows(PT.event_time_window_average(spark, scratch_dir), ["start_ts"]) == [(-10_000,), (0,), ((2 ** 63 - 10_001) // 10_000 * 10_000,)]

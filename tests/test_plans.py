@@ -33,12 +33,16 @@ def test_window_job_parses_once_and_reads_only_used_columns(spark):
     assert "HashAggregate" in text and "SortAggregate" not in text
 
 
-def test_window_job_combines_before_each_shuffle(spark):
-    text = plan_text(ticks.window_average(spark, tables("sf0.001")), "simple")
-    exchanges = text.count("Exchange hashpartitioning")
-    partials = len(re.findall(r"HashAggregate\(keys=\[[^\]]*\], functions=\[partial_", text))
-    assert exchanges == 2
-    assert partials >= 1
+@pytest.mark.parametrize("query", [ticks.window_average, ticks.window_log_lines, ticks.event_time_window_average, ticks.kv_write_records])
+def test_short_windows_move_rows_once(spark, query):
+    text = plan_text(query(spark, tables("sf0.001")), "simple")
+    assert text.count("Exchange") == 1 and "Sort" not in text
+
+
+def test_long_windows_combine_before_each_shuffle(spark):
+    text = plan_text(ticks.hourly_window_average(spark, tables("sf0.001")), "simple")
+    assert text.count("Exchange") == 2
+    assert re.search(r"HashAggregate\(keys=\[[^\]]*\], functions=\[partial_", text)
 
 
 def test_rerun_range_filter_reaches_the_scan(spark):

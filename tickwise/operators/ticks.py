@@ -55,16 +55,19 @@ def parse_records(records: DataFrame, fields=J.TICK_FIELDS) -> DataFrame:
                          J.read_once(F.col("value_text"), F.col("_p"), fields=fields))
 
 
+def accepted_rows(parsed: DataFrame, fields=J.TICK_FIELDS) -> DataFrame:
+    """Accepted records as landed, copies included: topic, partition, offset, arrival_ms and the tick fields."""
+    return parsed.filter(F.col("reason").isNull()).select(*RECORD_KEY, "arrival_ms", *fields)
+
+
 def accepted_ticks(parsed: DataFrame, fields=J.TICK_FIELDS) -> DataFrame:
-    """Accepted records, one per offset: topic, partition, offset, arrival_ms and the five fields.
+    """The same records, one per offset.
 
     Rows repeating an offset are copies, equal in every column, so a
     ``distinct`` over the row removes them; it runs as a hash aggregate that
     drops copies map-side.
     """
-    return (parsed.filter(F.col("reason").isNull())
-            .select(*RECORD_KEY, "arrival_ms", *fields)
-            .distinct())
+    return accepted_rows(parsed, fields).distinct()
 
 
 def rejected_records(parsed: DataFrame, *more: str) -> DataFrame:

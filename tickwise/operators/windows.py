@@ -52,8 +52,8 @@ def mean_price() -> Column:
             .otherwise((F.col("exact_sum").cast("double") + F.col("large_sum").cast("double")) / n))
 
 
-def _finish(sums: DataFrame, length_ms: int) -> DataFrame:
-    """Mean of each (code, start_ts) partial state, rounded half-up to three places."""
+def means_of_sums(sums: DataFrame, length_ms: int) -> DataFrame:
+    """code, avg_price, start_ts, end_ts: the mean of each partial state, rounded half-up to three places."""
     means = (sums.filter(F.col("n") > 0)
              .select("code", "start_ts", mean_price().alias("_mean")))
     return means.select("code", round_price(F.col("_mean")).alias("avg_price"), "start_ts",
@@ -80,14 +80,29 @@ def window_sums(ticks: DataFrame, time_col: str, slide_ms: int) -> DataFrame:
             .agg(*price_state(F.col("trade_price"))))
 
 
+def sums_of_landed(rows: DataFrame, time_col: str, slide_ms: int) -> DataFrame:
+    """The same for rows with copies, which are equal in every column and count once.
+
+    For short windows only: rows move once, to the task of their market and window, where
+    copies are removed and prices summed. A busy market is spread by its many windows.
+    """
+    placed = rows.withColumn("start_ts", window_start(F.col(time_col), slide_ms)).repartition("code", "start_ts").distinct()
+    return placed.groupBy("code", "start_ts").agg(*price_state(F.col("trade_price")))
+
+
 def merge_sums(partials: DataFrame, keys=("code", "start_ts")) -> DataFrame:
     """Merge partial states by adding counts and sums."""
     return partials.groupBy(*keys).agg(*merge_state())
 
 
+def fits(t_ms: Column, length_ms: int) -> Column:
+    """Whether the bounds of a time's windows are numbers of 64 bits."""
+    return t_ms.between(-2 ** 63 + length_ms, 2 ** 63 - 1 - length_ms)
+
+
 def tumbling_means(ticks: DataFrame, time_col: str, length_ms: int = TEN_SECONDS) -> DataFrame:
     """code, avg_price, start_ts, end_ts for every tumbling window holding at least one tick."""
-    return _finish(window_sums(ticks, time_col, length_ms), length_ms)
+    return means_of_sums(window_sums(ticks, time_col, length_ms), length_ms)
 
 
 def sliding_means(ticks: DataFrame, time_col: str, length_ms: int = 30_000,
@@ -106,12 +121,12 @@ def means_of_buckets(per_bucket: DataFrame, length_ms: int, slide_ms: int) -> Da
     """Means of the windows that cover partial states of one slide each."""
     k = length_ms // slide_ms
     if k == 1:
-        return _finish(per_bucket, length_ms)
+        return means_of_sums(per_bucket, length_ms)
     fanned = (per_bucket
               .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
               .select("code", (F.col("start_ts") - F.col("_i") * F.lit(slide_ms)).alias("start_ts"),
                       "n", "exact_sum", "large_sum", "price_sum", "odd", "single"))
-    return _finish(merge_sums(fanned), length_ms)
+    return means_of_sums(merge_sums(fanned), length_ms)
 
 
 def keyed_means(ticks: DataFrame) -> DataFrame:

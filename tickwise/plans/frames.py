@@ -78,8 +78,8 @@ def session_subscription_audit(spark: SparkSession, tables_dir: str) -> DataFram
 def frames_to_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: subscribed frames to 10 s mean prices by frame arrival."""
     _, snaps, markets = _session_context(spark, tables_dir)
-    subscribed = sessions.subscribed_ticks(_parsed(spark, tables_dir), snaps, markets)
-    return windows.tumbling_means(subscribed, "received_ms", windows.TEN_SECONDS)
+    subscribed = sessions.subscribed_rows(_parsed(spark, tables_dir), snaps, markets)
+    return windows.means_of_sums(windows.sums_of_landed(subscribed, "received_ms", windows.TEN_SECONDS), windows.TEN_SECONDS)
 
 
 def session_catalog_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

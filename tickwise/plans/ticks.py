@@ -49,24 +49,41 @@ def code_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.keyed_means(_ticks(spark, tables_dir, PRICED))
 
 
-def window_average(spark: SparkSession, tables_dir: str, length_ms: int = windows.TEN_SECONDS) -> DataFrame:
-    """Mean price per market and tumbling arrival window (10 s by default)."""
-    return windows.tumbling_means(_ticks(spark, tables_dir, PRICED), "arrival_ms", length_ms)
+def _short_window_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial states per market and ten seconds of arrival."""
+    parsed = ticks.parse_records(_records(spark, tables_dir), PRICED)
+    return windows.sums_of_landed(ticks.accepted_rows(parsed, PRICED), "arrival_ms", windows.TEN_SECONDS)
+
+
+def window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per market and 10 s arrival window."""
+    return windows.means_of_sums(_short_window_sums(spark, tables_dir), windows.TEN_SECONDS)
 
 
 def hourly_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per market and one-hour arrival window."""
-    return window_average(spark, tables_dir, windows.ONE_HOUR)
+    return windows.tumbling_means(_ticks(spark, tables_dir, PRICED), "arrival_ms", windows.ONE_HOUR)
 
 
 def sliding_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per market over 30 s arrival windows starting every 10 s."""
-    return windows.sliding_means(_ticks(spark, tables_dir, PRICED), "arrival_ms", 30_000, windows.TEN_SECONDS)
+    return windows.means_of_buckets(_short_window_sums(spark, tables_dir), 30_000, windows.TEN_SECONDS)
 
 
 def event_time_window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean price per market over 10 s windows of the payload timestamp (replayable)."""
-    return windows.tumbling_means(_ticks(spark, tables_dir, PRICED + ("timestamp",)), "timestamp", windows.TEN_SECONDS)
+    """Mean price per market over 10 s windows of the payload timestamp (replayable).
+
+    Ticks whose window has no bounds in 64 bits are left to ``ticks_without_window``.
+    """
+    fields = PRICED + ("timestamp",)
+    rows = ticks.accepted_rows(ticks.parse_records(_records(spark, tables_dir), fields), fields)
+    placed = rows.filter(windows.fits(F.col("timestamp"), windows.TEN_SECONDS))
+    return windows.means_of_sums(windows.sums_of_landed(placed, "timestamp", windows.TEN_SECONDS), windows.TEN_SECONDS)
+
+
+def ticks_without_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks whose own timestamp is so far off that no 10 s window can hold it."""
+    return _ticks(spark, tables_dir, ("code", "timestamp")).filter(~windows.fits(F.col("timestamp"), windows.TEN_SECONDS))
 
 
 def window_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,4 +139,4 @@ def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows whose mean changes when records with a misnamed price are counted as well."""
     parsed = ticks.parse_records(_records(spark, tables_dir), PRICED)
     recovered = recovery.recoverable(ticks.rejected_records(parsed.filter(F.col("reason") == MISSING_FIELD), "arrival_ms"))
-    return recovery.corrected_windows(windows.window_sums(ticks.accepted_ticks(parsed, PRICED), "arrival_ms", windows.TEN_SECONDS), recovered)
+    return recovery.corrected_windows(windows.sums_of_landed(ticks.accepted_rows(parsed, PRICED), "arrival_ms", windows.TEN_SECONDS), recovered)

@@ -116,11 +116,11 @@ def stream_window_means(records: DataFrame, heartbeats: DataFrame | None, length
 
 
 def publish_batch(out_dir: str, ttl_seconds: int = outputs.DEFAULT_TTL_SECONDS, kv_client_factory=None,
-                  echo_lines: int = 0):
+                  echo: bool = False):
     """A ``foreachBatch`` function writing results, log lines and cache entries of one micro-batch.
 
-    The complete log is the text folder; ``echo_lines`` also prints up to that
-    many of the batch's lines on the driver's console, untruncated.
+    The log is the text folder; with ``echo`` every line is printed on the driver's
+    console as well, one task's lines at a time.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -128,8 +128,9 @@ def publish_batch(out_dir: str, ttl_seconds: int = outputs.DEFAULT_TTL_SECONDS,
         written = spark.read.parquet(path)
         lines = outputs.log_lines(written)
         write_batch_text(lines, f"{out_dir}/log_lines", batch_id)
-        if echo_lines:
-            lines.select("line").show(echo_lines, truncate=False)
+        if echo:
+            for row in lines.select("line").toLocalIterator():
+                print(row.line)
         entries_path = write_batch_table(outputs.cache_entries(written, ttl_seconds), f"{out_dir}/cache_entries",
                                          batch_id)
         if kv_client_factory is not None:
@@ -140,14 +141,14 @@ def publish_batch(out_dir: str, ttl_seconds: int = outputs.DEFAULT_TTL_SECONDS,
 def start_window_stream(records: DataFrame, heartbeats: DataFrame | None, out_dir: str, checkpoint_dir: str,
                         length_ms: int = 10_000, slide_ms: int | None = None, lateness_ms: int = 60_000,
                         clock: str = "arrival", trigger: dict | None = None, ttl_seconds: int = 60,
-                        kv_client_factory=None, echo_lines: int = 0, pace: str = "slowest"):
+                        kv_client_factory=None, echo: bool = False, pace: str = "slowest"):
     """Start the stream; offsets and open-window state live in ``checkpoint_dir``.
 
     Windows by arrival never drop a tick; see ``arrival`` for what ``pace`` means.
     The other clocks drop ticks whose window has closed.
     """
     trigger = trigger or {"processingTime": "1 second"}
-    publish = publish_batch(out_dir, ttl_seconds, kv_client_factory, echo_lines)
+    publish = publish_batch(out_dir, ttl_seconds, kv_client_factory, echo)
     if clock == "arrival":
         return start_arrival_stream(records, heartbeats, out_dir, checkpoint_dir, publish, length_ms, slide_ms or length_ms, lateness_ms, pace, trigger)
     means = stream_window_means(records, heartbeats, length_ms, slide_ms, lateness_ms, clock)
