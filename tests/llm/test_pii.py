@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import types as T
 
 from tickwise.llm import pii
@@ -36,7 +37,9 @@ def test_long_runs_take_no_quadratic_time():
 
 
 # The addresses and texts below are made up for these tests.
-def test_words_that_give_an_identifier_away_are_masked(spark):
+@pytest.mark.parametrize("sent_to_all", [100_000, 0])
+def test_words_that_give_an_identifier_away_are_masked(spark, monkeypatch, sent_to_all):
+    monkeypatch.setattr(pii, "BROADCAST_TERMS", sent_to_all)
     tied = [(i, f"w{i} x{i} mail Zebulon at zeb@example.com or y{i} z{i}", None) for i in range(6)]
     common = [(10 + i, f"q{i} mail someone at or other{i}@example.com or r{i}", "own") for i in range(20)]
     docs = spark.createDataFrame(tied + common + [(40, "Zebulon is not near any", None), (41, None, None), (41, "", None), (None, "x@y.zz", None)], SCHEMA)
@@ -62,3 +65,9 @@ def test_copies_count_as_one_context_and_rows_stay(spark):
     rows = pii.personal_data_report(docs).collect()
     assert len(rows) == 11 and {r.spans for r in rows if r.doc_id == 1} == {"email:12:27"}
     assert pii.personal_data_report(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    names = ["text", "digest", "term", "told", "row", "found", "entities"]
+    docs = spark.createDataFrame([("a@b.cc", *names[1:]), (None, *names[1:])], names)
+    assert sorted(map(tuple, pii.mask_personal_data(docs).collect()), key=str) == sorted([("<EMAIL>", *names[1:]), (None, *names[1:])], key=str)

@@ -13,6 +13,11 @@ disclosing when
   the word count, also those without any identifier.
 
 Copies of a text count once. Disclosing words are masked wherever they stand.
+
+Texts stay where they are. A first scan gives out the words of texts with identifiers
+only. Most words are common among these already, which rules them out; the few that
+are left are counted in a scan of the whole corpus, and what is disclosing is handed
+to the last scan.
 """
 
 from __future__ import annotations
@@ -23,7 +28,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tickwise.session import shared_dir
 
 #: Kinds of identifiers, in the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -100,95 +106,142 @@ def _words(text: str, spans: list[Span]) -> Iterator[re.Match]:
             yield m
 
 
-_KIND_AND_PLACE = T.ArrayType(T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType()))
-_ENTITIES = T.ArrayType(T.StructType().add("entity", T.StringType()).add("context", T.StringType()))
+_SPANS = "array<struct<kind:string,start:int,end:int>>"
+_EVIDENCE = "digest string, entities array<struct<entity:string,context:string>>, terms array<string>"
+
+
+def _terms(text: str, spans: list[Span]) -> set[str]:
+    """The different words of a text, in lower case, without those inside identifiers."""
+    return {m[0].lower() for m in _words(text, spans)} if spans else {w.lower() for w in set(WORD.findall(text)) if not w.isdigit()}
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def _terms(texts: pa.Array) -> pa.Array:
-    """The different words of each text, in lower case."""
-    found = ((text, identifiers(text)) for text in (t.as_py() or "" for t in texts))
-    return pa.array([list({m[0].lower() for m in _words(text, spans)} if spans else {w.lower() for w in set(WORD.findall(text)) if not w.isdigit()}) for text, spans in found], pa.list_(pa.string()))
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of texts that hold identifiers: each with the words around its first place, and all words of the text."""
+    for batch in batches:
+        rows = []
+        for digest, text in zip(batch["digest"], batch["text"]):
+            if spans := identifiers(text := text.as_py() or ""):
+                first = {f"{kind}:{value}": (start, end) for kind, start, end, value in reversed(spans)}
+                rows.append((digest.as_py(), [{"entity": entity, "context": _context(text, *place)} for entity, place in first.items()], list(_terms(text, spans))))
+        digests, entities, terms = zip(*rows) if rows else ((), (), ())
+        yield pa.record_batch({"digest": pa.array(digests, pa.string()), "entities": pa.array(entities, pa.list_(pa.struct([("entity", pa.string()), ("context", pa.string())]))),
+                               "terms": pa.array(terms, pa.list_(pa.string()))})
 
 
-@F.arrow_udf(_ENTITIES)
-def _entities(texts: pa.Array) -> pa.Array:
-    """The different identifiers of each text, each with the words around its first place."""
-    rows = []
-    for text in (t.as_py() or "" for t in texts):
-        first = {f"{kind}:{value}": (start, end) for kind, start, end, value in reversed(identifiers(text))}
-        rows.append([{"entity": entity, "context": _context(text, *place)} for entity, place in first.items()])
-    return pa.array(rows, pa.list_(pa.struct([("entity", pa.string()), ("context", pa.string())])))
+def _terms_of(texts: DataFrame, chosen: frozenset[str] | None) -> DataFrame:
+    """Columns ``digest`` and ``term``: the chosen words, or all, that each text has."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, terms = [], []
+            for digest, text in zip(batch["digest"], batch["text"]):
+                text = text.as_py() or ""
+                found = {w.lower() for w in set(WORD.findall(text))}
+                if chosen is None or not found.isdisjoint(chosen):  # only then it matters what lies inside identifiers
+                    own = _terms(text, identifiers(text))
+                    own = own if chosen is None else own & chosen
+                    digests += [digest.as_py()] * len(own)
+                    terms += own
+            yield pa.record_batch({"digest": pa.array(digests, pa.string()), "term": pa.array(terms, pa.string())})
 
-@F.arrow_udf(_KIND_AND_PLACE)
-def _spans(texts: pa.Array, terms: pa.Array) -> pa.Array:
-    """Identifiers of each text, and then the places of the given words."""
-    rows = []
-    for text, told in zip(texts, terms.to_pylist()):
-        spans = identifiers(text := text.as_py() or "")
-        places = [(TERM, *m.span()) for m in _words(text, spans) if m[0].lower() in told] if (told := set(told or ())) else []
-        rows.append([dict(zip(("kind", "start", "end"), s)) for s in [*spans, *places]])
-    return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+    return texts.mapInArrow(read, "digest string, term string")
 
 
-@F.arrow_udf(T.StringType())
-def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        if text is None or not found:
-            out.append(text)
-            continue
-        parts, free = [], 0
-        for span in sorted(found, key=lambda s: (s["start"], -s["end"])):
-            if span["start"] >= free:
-                parts += [text[free:span["start"]], f"<{span['kind'].upper()}>"]
-            free = max(free, span["end"])
-        out.append("".join(parts) + text[free:])
-    return pa.array(out, pa.string())
+def _few(terms: DataFrame) -> frozenset[str] | None:
+    """The words of a column ``term``, or None when they are too many to send to every executor."""
+    found = terms.select("term").distinct().limit(BROADCAST_TERMS + 1).collect()
+    return frozenset(r.term for r in found) if len(found) <= BROADCAST_TERMS else None
 
 
 def disclosing_terms(texts: DataFrame, min_contexts: int = 3, max_bits: float = 0.5) -> DataFrame:
-    """Pairs of an identifier and a word that gives it away (columns ``entity``, ``term``, ``bits``), from different ``text``."""
-    held = texts.select("text", F.inline(_entities("text")))
+    """Pairs of an identifier and a word that gives it away (columns ``entity``, ``term``, ``bits``), from the column ``text``."""
+    shared_dir(texts.sparkSession)
+    named = texts.select(F.md5("text").alias("digest"), "text")
+    held = named.mapInArrow(_evidence, _EVIDENCE).dropDuplicates(["digest"]).checkpoint()
+    contexts = held.select("terms", F.inline("entities"))
     # a word has no more contexts with an identifier than the identifier has
-    often = held.groupBy("entity").agg(F.count_distinct("context").alias("n")).filter(F.col("n") >= min_contexts).select("entity")
-    pairs = (held.join(often, "entity").select("entity", "context", F.explode(_terms("text")).alias("term"))
+    often = contexts.groupBy("entity").agg(F.count_distinct("context").alias("n")).filter(F.col("n") >= min_contexts).select("entity")
+    pairs = (contexts.join(often, "entity").select("entity", "context", F.explode("terms").alias("term"))
              .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
              .groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("contexts")).filter(F.col("contexts") >= min_contexts))
-    everywhere = texts.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
     bits = -F.log2(F.col("n") / F.col("of_term"))
-    return pairs.join(everywhere, "term").select("entity", "term", bits.alias("bits")).filter(F.col("bits") <= max_bits)
 
-
-def find_spans(documents: DataFrame, text: str = "text", key: str = "doc_id", keep_text: bool = False,
-               min_contexts: int = 3, max_bits: float = 0.5) -> DataFrame:
-    """Every span of personal data in each text: columns ``key``, ``spans`` (and all others with ``keep_text``).
+    def disclosing(counted: DataFrame, among: DataFrame) -> DataFrame:
+        of_term = counted.groupBy("term").agg(F.count("*").alias("of_term"))
+        return among.join(of_term, "term").select("entity", "term", "n", bits.alias("bits")).filter(F.col("bits") <= max_bits)
+
+    # the whole corpus has a word at least as often as the texts with identifiers
+    left = disclosing(held.select(F.explode("terms").alias("term")), pairs).checkpoint()
+    few = _few(left)
+    if few is not None and not few:
+        return left.drop("n")
+    everywhere = _terms_of(named, few)
+    everywhere = (everywhere if few is not None else everywhere.join(left.select("term").distinct(), "term", "left_semi")).distinct()
+    return disclosing(everywhere, left.drop("bits")).drop("n")
+
+
+def _all_spans(text: str | None, told: frozenset[str] | set[str]) -> list[tuple[str, int, int]]:
+    """Identifiers of a text, and then the places of the given words."""
+    text = text or ""
+    spans = identifiers(text)
+    places = []
+    if told and not told.isdisjoint(w.lower() for w in set(WORD.findall(text))):
+        places = [(TERM, *m.span()) for m in _words(text, spans) if m[0].lower() in told]
+    return [s[:3] for s in spans] + places
+
+
+def _masked(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
+    if not spans:
+        return text
+    parts, free = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= free:
+            parts += [text[free:start], f"<{kind.upper()}>"]
+        free = max(free, end)
+    return "".join(parts) + text[free:]
+
+
+def _scanned(documents: DataFrame, text: str, name: str, kind: str, use, min_contexts: int, max_bits: float) -> DataFrame:
+    """``documents`` with the column ``name``: ``use`` of each text and its spans."""
+    disclosing = disclosing_terms(documents.select(F.col(text).alias("text")), min_contexts, max_bits).checkpoint()
+    few = _few(disclosing)
+    as_arrow = pa.string() if kind == "string" else pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    if few is not None:
+        @F.arrow_udf(kind)
+        def scan(texts: pa.Array) -> pa.Array:
+            return pa.array((use(t, _all_spans(t, few)) for t in (t.as_py() for t in texts)), as_arrow)
+
+        return documents.withColumn(name, scan(F.col(text)))
+
+    @F.arrow_udf(kind)
+    def scan_with(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        return pa.array((use(t.as_py(), _all_spans(t.as_py(), set(own.as_py() or ()))) for t, own in zip(texts, terms)), as_arrow)
+
+    # too many words to send to every executor: each text gets its own ones
+    named = documents.select(F.md5(text).alias("digest"), F.col(text).alias("text"))
+    told = _terms_of(named, None).join(disclosing.select("term").distinct(), "term", "left_semi").groupBy("digest").agg(F.collect_set("term").alias("told"))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.md5(text).alias("digest")).join(told, "digest", "left")
+    found = rows.select("row", scan_with(F.col("row")[text], F.col("told")).alias("found"))
+    return found.select(*(F.col("row")[c].alias(c) for c in documents.columns if c != name), F.col("found").alias(name))
+
+
+def find_spans(documents: DataFrame, text: str = "text", key: str = "doc_id", min_contexts: int = 3, max_bits: float = 0.5) -> DataFrame:
+    """Every span of personal data in each text: columns ``key`` and ``spans``.
 
     ``spans`` is an array of (kind, start, end), ordered by start and then kind,
     disclosing words last; it is empty for null, empty and clean texts. Every
     row comes back once, also repeated rows and rows without a key.
     """
-    own = [c for c in documents.columns if keep_text or c == key]
-    digest = F.xxhash64(text)
-    disclosing = disclosing_terms(documents.select(F.col(text).alias("text")).distinct(), min_contexts, max_bits).select("term").distinct().persist()
-    if disclosing.count() <= BROADCAST_TERMS:  # otherwise every word of the corpus would be moved
-        disclosing = F.broadcast(disclosing)
-    told = (documents.select(F.col(key).alias("_key"), digest.alias("_text"), F.explode(_terms(text)).alias("term")).join(disclosing, "term")
-            .groupBy("_key", "_text").agg(F.collect_set("term").alias("_told")))
-    rows = documents.select(*own, F.col(key).alias("_own_key"), digest.alias("_own_text"), F.col(text).alias("_scanned"))
-    joined = rows.join(told, rows._own_key.eqNullSafe(told._key) & (rows._own_text == told._text), "left")
-    return joined.select(*[rows[c] for c in own if c != "spans"], _spans("_scanned", "_told").alias("spans"))
-
-
-def mask_personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    as_rows = lambda _, spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
+    return _scanned(documents.select(key, text), text, "spans", _SPANS, as_rows, min_contexts, max_bits).select(key, "spans")
+
+
+def mask_personal_data(documents: DataFrame, text: str = "text", min_contexts: int = 3, max_bits: float = 0.5) -> DataFrame:
     """``documents`` with every span of personal data in the text replaced by its kind, as in ``<EMAIL>``.
 
     Clean, empty and null texts stay as they are, and so does every other column.
     """
-    kept = documents.withColumnRenamed("spans", "_spans_column") if "spans" in documents.columns else documents
-    found = find_spans(kept, text, key, keep_text=True).withColumn(text, _mask(F.col(text), F.col("spans"))).drop("spans")
-    return found.withColumnRenamed("_spans_column", "spans").select(*documents.columns)
+    return _scanned(documents, text, text, "string", _masked, min_contexts, max_bits).select(*documents.columns)
 
 
 def _listed(spans: Column) -> Column:
