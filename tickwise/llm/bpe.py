@@ -42,7 +42,8 @@ BEFORE_WORD = regex.compile(r" (?=\S)")
 LOOSE_SPACE = regex.compile(r" (?:\s|\Z)")
 CHUNK_CHARS = 1 << 16
 SHORT_BYTES = 96
-CACHE_ENTRIES = 1 << 18
+#: Pre-tokens whose ids are kept, in each worker process; as many older ones stay until it is full again.
+CACHE_ENTRIES = 1 << 19
 _NONE = 1 << 60
 
 
