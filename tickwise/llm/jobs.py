@@ -43,10 +43,10 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_copies(_table(spark, tables_dir, "documents"), words=3, percent=90)
 
 
-def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids and probabilities of the documents that the quality classifier keeps."""
-    kept = quality.keep_good_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
-    return kept.select("doc_id", "source", "lang", "p_toxic", "p_poor")
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic or poor, and whether it is kept."""
+    scored = quality.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "source", "lang", "p_toxic", "p_poor", quality.is_good().alias("kept"))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

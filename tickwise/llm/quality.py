@@ -182,6 +182,11 @@ def score_documents(documents: DataFrame, labels: DataFrame, site: str = "source
     return joined.select(*own, *[probability(h).alias(f"p_{h}") for h in HEADS])
 
 
+def is_good(limit: float = 0.3) -> Column:
+    """Whether neither probability of a scored document is above ``limit``."""
+    return (F.col("p_toxic") <= limit) & (F.col("p_poor") <= limit)
+
+
 def keep_good_documents(documents: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """The documents of which neither probability is above ``limit``, with both probabilities."""
-    return score_documents(documents, labels).filter((F.col("p_toxic") <= limit) & (F.col("p_poor") <= limit))
+    return score_documents(documents, labels).filter(is_good(limit))
