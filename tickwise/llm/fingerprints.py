@@ -10,47 +10,86 @@ The word with the smallest a wins, and the sample is that word with its t. Two
 texts agree in a sample with a probability of sum(min(w)) / sum(max(w)), their
 generalised Jaccard similarity, so the share of equal samples estimates it.
 
-Only built-in functions are used. Each sample is one integer, so that the smallest
-wins in a plain aggregate: a in the upper bits, a hash of the winner below.
+Draws depend only on a word and its weight, so they are made once for all texts of
+a slice of a few megabytes. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickwise.llm.words import WHITE_SPACE, Words, mix, split_words
 
 SAMPLES = 96
 WINNER_BITS = 24
-WORD_GAP = r"[\x20\x09-\x0D]+"
-
-
-def _bits(drawn: Column, skip: int, n: int) -> Column:
-    """n bits of a hash as a number from 0 to 2**n, never at either end."""
-    return F.shiftrightunsigned(F.shiftleft(drawn, skip), 64 - n) + F.lit(0.5)
-
-
-def _sample(term: Column, log_weight: Column, number: int) -> Column:
-    """What a word brings into a sample: a, and a hash of the word with its t."""
-    gamma = lambda drawn: -F.ln(_bits(drawn, 0, 32) * _bits(drawn, 32, 32) * F.lit(2.0**-64))
-    r, c = gamma(F.xxhash64(term, F.lit(-1 - number))), gamma(F.xxhash64(term, F.lit(number)))
-    b = _bits(F.xxhash64(F.lit(-1 - number), term), 0, 32) * F.lit(2.0**-32)
-    t = F.floor(log_weight / r + b)
-    winner = F.xxhash64(term, t).bitwiseAND(F.lit((1 << WINNER_BITS) - 1))
-    return F.shiftleft((c * F.exp(-r * (t - b + 1.0)) * F.lit(2.0**33)).cast("long"), WINNER_BITS).bitwiseOR(winner)
+_WINNER = np.uint64((1 << WINNER_BITS) - 1)
+_HALF = np.uint64(32)
+
+
+def _uniform(drawn: np.ndarray) -> np.ndarray:
+    """The upper half of each 64-bit hash as a number between 0 and 1, never at either end."""
+    return ((drawn >> _HALF).astype(np.float64) + 0.5) * 2.0**-32
+
+
+def _gamma(drawn: np.ndarray) -> np.ndarray:
+    """Gamma(2, 1) from the two halves of each hash."""
+    return -np.log(_uniform(drawn) * _uniform(drawn << _HALF))
+
+
+def _weighted(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and number of occurrences of every different word of each row, in order of rows."""
+    row = words.document()
+    order = np.lexsort((words.hashes, row))
+    row, term = row[order], words.hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (term[1:] != term[:-1])]))
+    return row[first], term[first], np.diff(np.append(first, len(row)))
+
+
+def _samples(words: Words, samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a slice that have words, and their samples."""
+    row, term, weight = _weighted(words)
+    _, one, at = np.unique(mix(term) ^ weight.astype(np.uint64), return_index=True, return_inverse=True)
+    term, log_weight = term[one], np.log(weight[one])
+    begins = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+    found = np.empty((len(begins), samples), np.int32)
+    for i, seed in enumerate(mix(np.arange(samples, dtype=np.uint64))):
+        of_r = mix(term ^ seed)
+        of_c = mix(of_r)
+        of_b = mix(of_c)
+        r, b = _gamma(of_r), _uniform(of_b)
+        t = np.floor(log_weight / r + b)
+        a = _gamma(of_c) * np.exp(-r * (t - b + 1))
+        winner = mix(term ^ mix(t.astype(np.int64).view(np.uint64))) & _WINNER
+        # Positive floats are ordered like their bits, so the smallest number holds the smallest a and its winner.
+        both = a.view(np.uint64) & ~_WINNER | winner
+        found[:, i] = np.minimum.reduceat(both[at], begins) & _WINNER
+    return row[begins], found
+
+
+def fingerprint(text: Column, samples: int = SAMPLES) -> Column:
+    """The samples of a text as an array of integers; null for null, empty and blank texts, which have no words."""
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def sample(texts: pa.Array) -> pa.Array:
+        filled, parts = np.zeros(len(texts), bool), [np.zeros((0, samples), np.int32)]
+        for words in split_words(texts, WHITE_SPACE):
+            if len(words.hashes):
+                row, found = _samples(words, samples)
+                filled[words.row + row] = True
+                parts.append(found)
+        ends = np.concatenate([[0], np.cumsum(filled * samples)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).ravel()), mask=pa.array(~filled))
+
+    return sample(text)
 
 
 def text_fingerprints(texts: DataFrame, key: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """One row for each ``key`` with words in its text: the key and ``samples``, an array of integers.
-
-    Null, empty and blank texts have no words and no row; rows with equal keys
-    count as one text. Words are grouped by the key. Texts that are partitioned by
-    some of its columns beforehand are not moved again.
-    """
-    words = texts.select(*key, F.explode(F.split(text, WORD_GAP)).alias("word")).filter("word != ''").select(*key, F.xxhash64("word").alias("term"))
-    weighted = words.groupBy(*key, "term").agg(F.ln(F.count("*")).alias("log_weight"))
-    draws = weighted.select(*key, *[_sample(F.col("term"), F.col("log_weight"), i).alias(f"s{i}") for i in range(samples)])
-    lowest = draws.groupBy(*key).agg(*[F.min(f"s{i}").alias(f"s{i}") for i in range(samples)])
-    return lowest.select(*key, F.array(*[F.col(f"s{i}").bitwiseAND(F.lit((1 << WINNER_BITS) - 1)).cast("int") for i in range(samples)]).alias("samples"))
+    """The key columns and ``samples`` of every row whose text has words; repeated rows stay."""
+    return texts.select(*key, fingerprint(F.col(text), samples).alias("samples")).filter("samples IS NOT NULL")
 
 
 def as_text(samples: Column) -> Column:
