@@ -121,7 +121,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, text: str =
                         block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``documents`` with ``contamination``: a struct of ``n_words``, ``items`` and ``hits``.
 
-    ``items`` are the ids (as strings, sorted) of benchmark items that a window of
+    ``items`` are the ids (as strings, sorted) of benchmark items of which a window
     occurs; ``hits`` are runs of covered words, with the place of each run in the
     text (code points, end exclusive). Null and empty texts have no words. An
     item without an id still covers words; an item without words matches nothing.
