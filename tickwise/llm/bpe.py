@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.llm.words import free_memory
+
 #: How byte-level BPE models split a text before merging: contractions, words, numbers, other marks, white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters that the pattern above looks at beyond the end of a match.
@@ -240,6 +242,7 @@ def encode_column(text: Column, vocabulary: str) -> Column:
             for part in coder.stream(text.as_py() or ""):
                 ids.frombytes(part)
             ends.append(len(ids))
+        free_memory()
         values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
         return pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()), values)
 
@@ -256,6 +259,7 @@ def decode_column(ids: Column, vocabulary: str) -> Column:
             for part in coder.characters(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else ():
                 data += part.encode()
             ends.append(len(data))
+        free_memory()
         return pa.StringArray.from_buffers(len(rows), pa.py_buffer(ends), pa.py_buffer(data))
 
     return decode(ids)

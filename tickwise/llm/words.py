@@ -9,6 +9,7 @@ than a slice is a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,18 @@ _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 SLICE_BYTES = 1 << 21
 
 
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    A worker process lives on through later stages, often idle, and would keep
+    the most that any of them needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every input bit (splitmix64)."""
     with np.errstate(over="ignore"):
@@ -111,6 +124,7 @@ def split_words(column: pa.Array, separators: np.ndarray, lower: bool = False) -
         until = max(row + 1, int(np.searchsorted(at, at[row] + SLICE_BYTES, side="right")) - 1)
         yield _slice(row, at[row:until + 1] - at[row], data[at[row]:at[until]], separators, lower)
         row = until
+    free_memory()
 
 
 def _slice(row: int, offsets: np.ndarray, data: np.ndarray, separators: np.ndarray, lower: bool) -> Words:
