@@ -1,11 +1,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tickwise.llm import bpe
+from tickwise.llm.words import WHITE_SPACE, split_words
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", " ", "   ", "\n\n x  y\t\t", "'re 're'll don't", "<|endoftext|>", "a<|endoftext|><|endoftext|> b", "e" * 500,
@@ -44,6 +46,12 @@ def test_long_runs_are_emitted_before_they_end():
     assert b"".join(coder.bytes[t] for t in coder._long(data)) == data
 
 
+def test_splitting_words_frees_what_the_encoder_kept():
+    bpe.transducer(VOCABULARY).encode("some words to keep")
+    assert [w.rows for w in split_words(pa.array(["other work"]), WHITE_SPACE)] == [1]
+    assert bpe.transducer.cache_info().currsize == 0
+
+
 def test_round_trip_of_a_table(spark):
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("n_tokens", T.StringType())])
     rows = [(1, None, "kept out"), (2, "", None), (2, "twice"), (2, "twice"), (None, "no id", ""), *((i + 10, t, "") for i, t in enumerate(ODD))]

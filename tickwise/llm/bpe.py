@@ -21,6 +21,7 @@ path that every executor can open.
 from __future__ import annotations
 
 import codecs
+import gc
 import json
 from array import array
 from collections.abc import Iterator, Sequence
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.llm.words import free_memory
+from tickwise.llm.words import LEFT_BEHIND, free_memory
 
 #: How byte-level BPE models split a text before merging: contractions, words, numbers, other marks, white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -232,6 +233,16 @@ def transducer(path: str) -> Transducer:
     return Transducer(path)
 
 
+def drop_transducers() -> None:
+    """Forget this process's transducers, whose encoded pre-tokens take far more memory than their vocabulary."""
+    if transducer.cache_info().currsize:
+        transducer.cache_clear()
+        gc.collect()  # a transducer and its pre-tokens refer to each other
+
+
+LEFT_BEHIND.append(drop_transducers)
+
+
 def encode_column(text: Column, vocabulary: str) -> Column:
     """Token ids of a text column, as an array of integers; null counts as empty."""
 

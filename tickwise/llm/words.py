@@ -10,7 +10,7 @@ than a slice is a slice of its own.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,8 @@ _BYTE_BASE = np.uint64(0x9E3779B97F4A7C17 | 3)
 _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 SLICE_BYTES = 1 << 21
+#: Called before texts are split: each drops what other work has left behind in a process for its own next task.
+LEFT_BEHIND: list[Callable[[], None]] = []
 
 
 def free_memory() -> None:
@@ -118,6 +120,8 @@ def split_words(column: pa.Array, separators: np.ndarray, lower: bool = False) -
     """The words of each row, in slices of whole rows; ``lower`` folds A-Z first."""
     if not len(column):
         return
+    for drop in LEFT_BEHIND:
+        drop()
     at, data = text_buffers(column)
     row = 0
     while row < len(column):
