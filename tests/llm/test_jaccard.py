@@ -1,6 +1,8 @@
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import types as T
 
@@ -58,3 +60,17 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(3, 3), (900, 800), (800, 850)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in [7, *range(20, 60)]}, 900: 800, 800: 800, 850: 800}
+
+
+def test_a_large_group_is_compared_in_little_memory():
+    pick = np.random.default_rng(1)
+    base = pick.integers(0, 1 << 63, 500, np.uint64)
+    sets = [np.unique(np.concatenate([base[i % 40:], pick.integers(0, 1 << 63, i % 60, np.uint64)])) for i in range(3000)]
+    found = jaccard.Sets(sets, 80)
+    tracemalloc.start()
+    try:
+        both = found.shared(7, np.arange(3000))
+        assert tracemalloc.get_traced_memory()[1] < 10e6
+    finally:
+        tracemalloc.stop()
+    assert both.tolist() == [len(np.intersect1d(sets[7], s)) for s in sets]

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,3 +19,13 @@ def test_splitting_words_leaves_no_freed_memory_with_the_process():
     assert [words.rows for words in split_words(pa.array(["two words"]), WHITE_SPACE)] == [1]
     assert resident_mb() < full - 150
     assert last.all()
+
+
+def test_splitting_words_takes_little_memory_however_many_texts_there_are():
+    texts = pa.array(["some words of a text " * 100] * 4000)
+    tracemalloc.start()
+    try:
+        assert sum(len(words.hashes) for words in split_words(texts, WHITE_SPACE)) == 2_000_000
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()

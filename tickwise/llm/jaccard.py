@@ -31,11 +31,13 @@ from tickwise.llm.components import connected_components
 from tickwise.llm.repeats import _KNOWN, _ENTRIES, _entries, _numbers, _packed, _repeated
 from tickwise.llm.words import WHITE_SPACE, mix, split_words, window_hashes
 
-COUNTS = 128
+COUNTS, COUNT = 128, np.uint16
 PART_BYTES = 12_000_000
 #: Documents, about, in which common shingles are looked for, and how often one must occur there.
 SAMPLE_ROWS, SAMPLE_TIMES = 4000, 4
 LEAF, PIVOTS = 48, 8
+#: Shingles, about, that are compared with one set at a time.
+AT_ONCE = 1 << 17
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -64,6 +66,12 @@ def leading(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarra
     return order[:len(shingles) - share + 1]
 
 
+def bucket_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles are in each bucket. Cut at the type's end, two counts only come closer, so no link is ruled out."""
+    counts = np.bincount((shingles % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS)
+    return np.minimum(counts, np.iinfo(COUNT).max).astype(COUNT)
+
+
 class Sets:
     """Some shingle sets, and exact distances from one of them to others."""
 
@@ -73,8 +81,11 @@ class Sets:
         self.group = np.arange(len(sets))
 
     def shared(self, one: int, others: np.ndarray) -> np.ndarray:
-        found = np.isin(np.concatenate([self.sets[i] for i in others]), self.sets[one])
-        return np.add.reduceat(found.astype(np.int64), np.concatenate([[0], np.cumsum(self.size[others])[:-1]]))
+        """How many shingles each of the others has in common with one; a few sets at a time, as a group can be large."""
+        ends = np.cumsum(self.size[others])
+        cuts = np.flatnonzero(np.diff(ends // AT_ONCE)) + 1
+        return np.concatenate([np.add.reduceat(among(np.concatenate([self.sets[i] for i in some]), self.sets[one]).astype(np.int64), np.cumsum(self.size[some]) - self.size[some])
+                               for some in np.split(others, cuts)])
 
     def compare(self, one: int, others: np.ndarray) -> np.ndarray:
         """Distances; whoever is linked joins the group."""
@@ -112,7 +123,7 @@ def _near(nodes: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percent: int
         frontier, left = [left[0]], left[1:]
         while frontier and len(left):
             one = frontier.pop()
-            apart = np.abs(counts[left] - counts[one]).sum(axis=1)
+            apart = np.abs(counts[left].astype(np.int32) - counts[one]).sum(axis=1)
             # a link means: only in one of them <= (100 - percent) / (100 + percent) of both sizes
             close = (100 + percent) * apart <= (100 - percent) * (sizes[left] + sizes[one])
             for other in left[close]:
@@ -146,22 +157,23 @@ def near_copies(documents: DataFrame, text: str = "text", key: str = "doc_id", w
         return pa.table([table["_part"], table["_key"], pa.array([n for n, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64())], names=["_part", "_key", "n", "node"])
 
     def first_shingles(table: pa.Table) -> pa.Table:
-        own = {s.tobytes(): s for s in sets(table) if len(s)}
-        keys, count = np.unique(np.concatenate([leading(s, percent, common) for s in own.values()] or [np.zeros(0, np.uint64)]), return_counts=True)
+        own = {set_node(s): leading(s, percent, common).copy() for s in sets(table) if len(s)}
+        keys, count = np.unique(np.concatenate(list(own.values()) or [np.zeros(0, np.uint64)]), return_counts=True)
         return _entries(table["_part"][0].as_py(), keys, count > 1, parts, keys)
 
     def describe(table: pa.Table, known: pa.Table) -> pa.Table:
-        keys, out = np.sort(_numbers(known["keys"])), []
-        for s in {s.tobytes(): s for s in sets(table) if len(s)}.values():
-            if len(own := (first := leading(s, percent, common))[among(first, keys)]):
-                counts = np.bincount((s % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS).astype(np.int32).tobytes()
-                node = set_node(s)
-                out += [(shingle, node, len(s), counts) for shingle in own.view(np.int64).tolist()]
+        keys, seen, out = np.sort(_numbers(known["keys"])), set(), []
+        for s in sets(table):
+            if len(s) and (node := set_node(s)) not in seen:
+                seen.add(node)
+                if len(own := (first := leading(s, percent, common))[among(first, keys)]):
+                    counts = bucket_counts(s).tobytes()
+                    out += [(shingle, node, len(s), counts) for shingle in own.view(np.int64).tolist()]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["shingle", "node", "n", "counts"])
 
     def connect(table: pa.Table) -> pa.Table:
         shingle, node, n = (table[c].to_numpy() for c in ("shingle", "node", "n"))
-        counts = _numbers(table["counts"], np.int32).reshape(-1, COUNTS)
+        counts = _numbers(table["counts"], COUNT).reshape(-1, COUNTS)
         order = np.lexsort((node, shingle))
         edges = set()
         for rows in np.split(order, np.flatnonzero(np.diff(shingle[order])) + 1):
@@ -183,7 +195,7 @@ def near_copies(documents: DataFrame, text: str = "text", key: str = "doc_id", w
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
-        found = Sets([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
+        found = Sets([np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]], percent)
         found.join(np.arange(len(nodes)))
         return pa.table([pa.array(nodes), pa.array(nodes[found.group])], names=["node", "group"])
 

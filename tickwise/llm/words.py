@@ -2,8 +2,8 @@
 
 A word is a maximal run of bytes outside a set of separator bytes. Every word
 gets a 64-bit hash of its bytes, so that shingles and windows of words can be
-compared without building Python strings. Work is done in slices of a few
-megabytes, so memory does not grow with the number of rows; one text longer
+compared without building Python strings. Work is done in slices of a
+quarter megabyte, so memory does not grow with the number of rows; one text longer
 than a slice is a slice of its own.
 """
 
@@ -20,7 +20,8 @@ import pyarrow as pa
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C17 | 3)
 _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
-SLICE_BYTES = 1 << 21
+#: Splitting takes about 60 times this in memory, in every worker process at once.
+SLICE_BYTES = 1 << 18
 #: Called before texts are split: each drops what other work has left behind in a process for its own next task.
 LEFT_BEHIND: list[Callable[[], None]] = []
 
